@@ -99,3 +99,102 @@ def driver_earnings_spread_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_earnings_spread_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return drivers.driver_earnings_spread_approx(read_drivers(spark, data_dir), read_rides(spark, data_dir))
+
+
+# --- dimensions, exports, features ---------------------------------------------------------
+
+from hailcast.operators import conform as _conform  # noqa: E402
+from hailcast.operators import dimensions as _dims  # noqa: E402
+from hailcast.operators import features as _features  # noqa: E402
+from hailcast.operators import pricing as _pricing  # noqa: E402
+from hailcast.sources import exports as _exports  # noqa: E402
+from hailcast.sources.tables import read_cities, read_export_lines  # noqa: E402
+
+
+def dim_riders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dims.dim_riders(read_rides(spark, data_dir))
+
+
+def dim_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dims.dim_drivers(read_rides(spark, data_dir))
+
+
+def csv_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _exports.csv_scan(read_export_lines(spark, data_dir))
+
+
+def conform_rides_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _conform.conform_rides(_exports.csv_scan(read_export_lines(spark, data_dir)))
+
+
+def constraint_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _conform.constraint_violations(_exports.csv_scan(read_export_lines(spark, data_dir)))
+
+
+def _series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features.demand_series(demand.hourly_demand(read_rides(spark, data_dir)))
+
+
+def _gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features.demand_series_gap_filled(demand.hourly_demand(read_rides(spark, data_dir)))
+
+
+def demand_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _series(spark, data_dir)
+
+
+def demand_series_gap_filled_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _gap_filled(spark, data_dir)
+
+
+def calendar_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features.calendar_features(_series(spark, data_dir))
+
+
+def cyclical_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features.cyclical_features(_series(spark, data_dir))
+
+
+def lag_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features.lag_features(_series(spark, data_dir))
+
+
+def rolling_mean_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features.rolling_mean_features(_series(spark, data_dir))
+
+
+def rolling_std_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features.rolling_std_features(_series(spark, data_dir))
+
+
+def feature_frame_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features.feature_frame(_series(spark, data_dir))
+
+
+def feature_frame_gap_filled_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features.feature_frame_gap_filled(_gap_filled(spark, data_dir))
+
+
+def feature_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features.feature_matrix(_features.feature_frame(_series(spark, data_dir)))
+
+
+def demand_regime_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _pricing.demand_regime(read_rides(spark, data_dir))
+
+
+def surge_band_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _pricing.surge_band_audit(read_rides(spark, data_dir))
+
+
+def fare_pricing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _pricing.fare_pricing(read_rides(spark, data_dir))
+
+
+def rush_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _pricing.rush_hours(_gap_filled(spark, data_dir))
+
+
+def expected_vs_actual_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    rides = read_rides(spark, data_dir)
+    return _pricing.expected_vs_actual_demand(demand.hourly_demand(rides), read_cities(spark, data_dir), rides=rides)
