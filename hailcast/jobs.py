@@ -198,3 +198,116 @@ def rush_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_vs_actual_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rides = read_rides(spark, data_dir)
     return _pricing.expected_vs_actual_demand(demand.hourly_demand(rides), read_cities(spark, data_dir), rides=rides)
+
+
+# --- stores, sources ------------------------------------------------------------------------
+
+from hailcast.sources import csv_files as _csv  # noqa: E402
+from hailcast.sources import fallback as _fallback  # noqa: E402
+from hailcast.sources import store as _store  # noqa: E402
+from hailcast.sources.tables import table_path  # noqa: E402
+from hailcast.session import shared_work_dir  # noqa: E402
+
+
+def csv_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = shared_work_dir(spark, "rides-csv")
+    return _csv.csv_round_trip(read_rides(spark, data_dir), folder)
+
+
+def table_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = shared_work_dir(spark, "rides-table") + "/rides"
+    return _store.append_rides(read_rides(spark, data_dir), path)
+
+
+def source_fallback_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _fallback.load_rides(spark, table_path(data_dir, "rides"), f"{data_dir.rstrip('/')}/rides_csv")
+
+
+def refresh_hourly_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hailcast.plans.etl import refresh_hourly_demand
+
+    path = shared_work_dir(spark, "rollup") + "/hourly_demand"
+    rides = read_rides(spark, data_dir)
+    refresh_hourly_demand(rides, path)
+    return refresh_hourly_demand(rides, path)
+
+
+# --- training and forecasting ---------------------------------------------------------------
+
+from hailcast.plans import training as _training  # noqa: E402
+from hailcast.plans import forecast as _forecast  # noqa: E402
+from hailcast.plans import dashboard as _dashboard  # noqa: E402
+
+_RUNS: dict = {}
+
+
+def training_run(spark: SparkSession, data_dir: str, gap_filled: bool = False,
+                 settings: _training.TreeSettings = _training.TreeSettings()) -> _training.TrainingRun:
+    """The session's fitted per-city models for a data folder, fitted once and shared by the jobs."""
+    import os
+
+    key = (id(spark.sparkContext), os.path.abspath(data_dir), gap_filled, settings)
+    if key not in _RUNS:
+        hourly = demand.hourly_demand(read_rides(spark, data_dir))
+        if gap_filled:
+            frame = _features.feature_frame_gap_filled(_features.demand_series_gap_filled(hourly))
+        else:
+            frame = _features.feature_frame(_features.demand_series(hourly))
+        _RUNS[key] = _training.train_cities(frame, settings)
+    return _RUNS[key]
+
+
+def trainable_cities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    hourly = demand.hourly_demand(read_rides(spark, data_dir))
+    return _training.trainable_cities(_features.feature_frame(_features.demand_series(hourly)), hourly)
+
+
+def holdout_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _training.holdout_split(_features.feature_frame(_series(spark, data_dir)))
+
+
+def forecast_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _training.seasonal_naive_metrics(_features.feature_frame(_series(spark, data_dir)))
+
+
+def train_demand_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _training.train_summary_rows(training_run(spark, data_dir))
+
+
+def holdout_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _training.holdout_predictions(training_run(spark, data_dir))
+
+
+def training_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = training_run(spark, data_dir)
+    work = shared_work_dir(spark, "training")
+    _training.log_training_run(run, work + "/runs")
+    _training.save_models(run, work + "/models")
+    return _training.training_summary(run)
+
+
+def training_run_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = training_run(spark, data_dir)
+    return _training.log_training_run(run, shared_work_dir(spark, "training") + "/runs")
+
+
+def model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = training_run(spark, data_dir)
+    models = shared_work_dir(spark, "training") + "/models"
+    _training.save_models(run, models)
+    return _training.model_roundtrip(run, models)
+
+
+def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = training_run(spark, data_dir, gap_filled=True)
+    return _forecast.recursive_forecast(run, _gap_filled(spark, data_dir), hours_ahead=24)
+
+
+def dashboard_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard for the city with the most rides."""
+    from pyspark.sql import functions as F
+
+    rides = read_rides(spark, data_dir)
+    top = rides.groupBy("city").count().orderBy(F.desc("count"), "city").limit(1).collect()
+    city = top[0]["city"] if top else None
+    return _dashboard.dashboard_snapshot(rides, read_drivers(spark, data_dir), city)
