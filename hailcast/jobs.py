@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hailcast.operators import demand, drivers, revenue, surge
-from hailcast.sources.tables import read_drivers, read_rides
+from hailcast.sources.tables import read_drivers, read_riders, read_rides
 
 
 def hourly_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
