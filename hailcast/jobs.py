@@ -10,7 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hailcast.operators import demand, drivers, revenue, surge
+from hailcast.operators import conform as _conform
+from hailcast.operators import dimensions as _dims
+from hailcast.operators import features as _features
+from hailcast.operators import pricing as _pricing
+from hailcast.plans import dashboard as _dashboard
+from hailcast.plans import forecast as _forecast
+from hailcast.plans import training as _training
+from hailcast.session import shared_work_dir
+from hailcast.sources import csv_files as _csv
+from hailcast.sources import exports as _exports
+from hailcast.sources import fallback as _fallback
+from hailcast.sources import store as _store
+from hailcast.sources.tables import read_cities, read_export_lines
 from hailcast.sources.tables import read_drivers, read_riders, read_rides
+from hailcast.sources.tables import table_path
 
 
 def hourly_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,13 +117,6 @@ def driver_earnings_spread_approx_job(spark: SparkSession, data_dir: str) -> Dat
 
 # --- dimensions, exports, features ---------------------------------------------------------
 
-from hailcast.operators import conform as _conform  # noqa: E402
-from hailcast.operators import dimensions as _dims  # noqa: E402
-from hailcast.operators import features as _features  # noqa: E402
-from hailcast.operators import pricing as _pricing  # noqa: E402
-from hailcast.sources import exports as _exports  # noqa: E402
-from hailcast.sources.tables import read_cities, read_export_lines  # noqa: E402
-
 
 def dim_riders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dims.dim_riders(read_rides(spark, data_dir))
@@ -202,12 +209,6 @@ def expected_vs_actual_demand_job(spark: SparkSession, data_dir: str) -> DataFra
 
 # --- stores, sources ------------------------------------------------------------------------
 
-from hailcast.sources import csv_files as _csv  # noqa: E402
-from hailcast.sources import fallback as _fallback  # noqa: E402
-from hailcast.sources import store as _store  # noqa: E402
-from hailcast.sources.tables import table_path  # noqa: E402
-from hailcast.session import shared_work_dir  # noqa: E402
-
 
 def csv_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = shared_work_dir(spark, "rides-csv")
@@ -234,9 +235,6 @@ def refresh_hourly_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- training and forecasting ---------------------------------------------------------------
 
-from hailcast.plans import training as _training  # noqa: E402
-from hailcast.plans import forecast as _forecast  # noqa: E402
-from hailcast.plans import dashboard as _dashboard  # noqa: E402
 
 _RUNS: dict = {}
 
