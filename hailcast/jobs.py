@@ -138,20 +138,20 @@ def constraint_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _conform.constraint_violations(_exports.csv_scan(read_export_lines(spark, data_dir)))
 
 
-def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _features.demand_series(demand.hourly_demand(read_rides(spark, data_dir)))
+def _series(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
+    return _features.demand_series(demand.hourly_demand(read_rides(spark, data_dir)), ordered=ordered)
 
 
-def _gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _features.demand_series_gap_filled(demand.hourly_demand(read_rides(spark, data_dir)))
+def _gap_filled(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
+    return _features.demand_series_gap_filled(demand.hourly_demand(read_rides(spark, data_dir)), ordered=ordered)
 
 
 def demand_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _series(spark, data_dir)
+    return _series(spark, data_dir, ordered=True)
 
 
 def demand_series_gap_filled_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _gap_filled(spark, data_dir)
+    return _gap_filled(spark, data_dir, ordered=True)
 
 
 def calendar_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,16 +248,16 @@ def training_run(spark: SparkSession, data_dir: str, gap_filled: bool = False,
     if key not in _RUNS:
         hourly = demand.hourly_demand(read_rides(spark, data_dir))
         if gap_filled:
-            frame = _features.feature_frame_gap_filled(_features.demand_series_gap_filled(hourly))
+            frame = _features.feature_frame_gap_filled(_features.demand_series_gap_filled(hourly, ordered=False))
         else:
-            frame = _features.feature_frame(_features.demand_series(hourly))
+            frame = _features.feature_frame(_features.demand_series(hourly, ordered=False))
         _RUNS[key] = _training.train_cities(frame, settings)
     return _RUNS[key]
 
 
 def trainable_cities_job(spark: SparkSession, data_dir: str) -> DataFrame:
     hourly = demand.hourly_demand(read_rides(spark, data_dir))
-    return _training.trainable_cities(_features.feature_frame(_features.demand_series(hourly)), hourly)
+    return _training.trainable_cities(_features.feature_frame(_features.demand_series(hourly, ordered=False)), hourly)
 
 
 def holdout_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,4 +308,5 @@ def dashboard_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rides = read_rides(spark, data_dir)
     top = rides.groupBy("city").count().orderBy(F.desc("count"), "city").limit(1).collect()
     city = top[0]["city"] if top else None
-    return _dashboard.dashboard_snapshot(rides, read_drivers(spark, data_dir), city)
+    run = training_run(spark, data_dir, gap_filled=True)
+    return _dashboard.dashboard_snapshot(rides, read_drivers(spark, data_dir), city, run=run)

@@ -33,27 +33,30 @@ def _series_window():
     return Window.partitionBy("city").orderBy("hour_bucket")
 
 
-def demand_series(hourly: DataFrame, city: str | None = None) -> DataFrame:
+def demand_series(hourly: DataFrame, city: str | None = None, ordered: bool = True) -> DataFrame:
     """A city's (or every city's) rollup rows in time order, demand coerced to a number.
 
     Null or non-numeric ``ride_requests`` becomes 0; missing hours are not added.
+    ``ordered=False`` skips the final sort when the series only feeds the windows,
+    which partition and sort by city themselves.
     """
     if city is not None:
         hourly = hourly.where(F.col("city") == F.lit(city))
     demand = F.coalesce(F.col("ride_requests").try_cast(T.LongType()), F.lit(0)).cast(T.LongType())
-    return hourly.select(
+    series = hourly.select(
         "city", "hour_bucket", demand.alias("ride_requests"),
         "completed_rides", "avg_surge", "revenue",
-    ).orderBy("city", "hour_bucket")
+    )
+    return series.orderBy("city", "hour_bucket") if ordered else series
 
 
-def demand_series_gap_filled(hourly: DataFrame, city: str | None = None) -> DataFrame:
+def demand_series_gap_filled(hourly: DataFrame, city: str | None = None, ordered: bool = True) -> DataFrame:
     """The series with every hour between each city's first and last hour, added hours at zero.
 
     The hour spine is generated per city from its first and last hour (one row per city
     exploded), then outer-joined to the rollup on (city, hour).
     """
-    series = demand_series(hourly, city)
+    series = demand_series(hourly, city, ordered=False)
     spine = (
         series.groupBy("city")
         .agg(F.min("hour_bucket").alias("first"), F.max("hour_bucket").alias("last"))
@@ -62,16 +65,13 @@ def demand_series_gap_filled(hourly: DataFrame, city: str | None = None) -> Data
             F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("hour_bucket"),
         )
     )
-    return (
-        spine.join(series, ["city", "hour_bucket"], "left")
-        .select(
-            "city", "hour_bucket",
-            F.coalesce("ride_requests", F.lit(0)).cast(T.LongType()).alias("ride_requests"),
-            F.coalesce("completed_rides", F.lit(0)).cast(T.LongType()).alias("completed_rides"),
-            "avg_surge", "revenue",
-        )
-        .orderBy("city", "hour_bucket")
+    filled = spine.join(series, ["city", "hour_bucket"], "left").select(
+        "city", "hour_bucket",
+        F.coalesce("ride_requests", F.lit(0)).cast(T.LongType()).alias("ride_requests"),
+        F.coalesce("completed_rides", F.lit(0)).cast(T.LongType()).alias("completed_rides"),
+        "avg_surge", "revenue",
     )
+    return filled.orderBy("city", "hour_bucket") if ordered else filled
 
 
 def calendar_columns() -> list[Column]:

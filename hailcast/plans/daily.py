@@ -26,7 +26,7 @@ def daily_ingest_and_retrain(spark: SparkSession, landing: str, warehouse: str,
     """
     ingest_landed(spark, landing, warehouse)
     rollup = read_rollup(spark, table_paths(warehouse)["hourly_demand"])
-    run = train_cities(feature_frame(demand_series(rollup)), settings)
+    run = train_cities(feature_frame(demand_series(rollup, ordered=False)), settings)
     base = warehouse.rstrip("/")
     log_training_run(run, f"{base}/model_runs")
     save_models(run, f"{base}/models")

@@ -18,7 +18,7 @@ from hailcast.operators.features import demand_series_gap_filled
 from hailcast.operators.revenue import platform_kpis, revenue_trend
 from hailcast.operators.surge import surge_cancellation_curve
 from hailcast.plans.forecast import demand_forecast
-from hailcast.plans.training import TreeSettings
+from hailcast.plans.training import TrainingRun, TreeSettings
 
 SNAPSHOT_SCHEMA = "figure string, label string, x string, value double"
 
@@ -31,8 +31,13 @@ def _rows(df: DataFrame, figure: str, label, x, value) -> DataFrame:
 
 
 def dashboard_snapshot(rides: DataFrame, drivers: DataFrame, city: str | None = None, hours_ahead: int = 24,
-                       settings: TreeSettings = TreeSettings(), hotspot_days: int | None = None) -> DataFrame:
-    """All dashboard figures for ``city`` (None for every city)."""
+                       settings: TreeSettings = TreeSettings(), hotspot_days: int | None = None,
+                       run: TrainingRun | None = None) -> DataFrame:
+    """All dashboard figures for ``city`` (None for every city).
+
+    ``run`` may hold already fitted gap-filled models (for example the ones used by the
+    forecast job) so the forecast figure does not fit them again.
+    """
     selected = rides if city is None else rides.where(F.col("city") == F.lit(city))
     kpis = platform_kpis(rides, city)
     parts = [
@@ -50,7 +55,8 @@ def dashboard_snapshot(rides: DataFrame, drivers: DataFrame, city: str | None =
     spread = driver_earnings_spread(drivers, rides)
     for stat in ("min", "q1", "median", "q3", "max", "lower_whisker", "upper_whisker", "outliers"):
         parts.append(_rows(spread, "earnings_box", F.lit(stat), F.lit(None), F.col(stat)))
-    forecast = demand_forecast(demand_series_gap_filled(hourly_demand(selected)), hours_ahead, settings=settings)
+    gap_filled = demand_series_gap_filled(hourly_demand(selected), ordered=False)
+    forecast = demand_forecast(gap_filled, hours_ahead, city=city, settings=settings, run=run)
     parts.append(_rows(forecast, "forecast", F.col("city"), F.col("timestamp"), F.col("predicted_demand")))
     out = parts[0]
     for p in parts[1:]:

@@ -113,4 +113,7 @@ def demand_forecast(gap_filled: DataFrame, hours_ahead: int = 24, city: str | No
         gap_filled = gap_filled.where(F.col("city") == F.lit(city))
     if run is None:
         run = train_cities(feature_frame_gap_filled(gap_filled), settings, MIN_ROWS)
+    elif city is not None:
+        run = TrainingRun(run.frame, run.features, {c: m for c, m in run.models.items() if c == city},
+                          run.train_rows, run.test_rows, run.settings, run.started_at)
     return recursive_forecast(run, gap_filled, hours_ahead)

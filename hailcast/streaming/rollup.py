@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from hailcast.functions.columns import hour_bucket, is_completed
 from hailcast.schemas import HOURLY_COLUMNS, RIDES_SCHEMA
-from hailcast.session import checkpoint_dir
+from hailcast.session import checkpoint_dir, stable_key
 from hailcast.sources.store import has_data_files, read_rollup, write_rollup
 
 
@@ -60,7 +60,7 @@ def run_rollup_stream(spark: SparkSession, source: str, rollup_path: str, checkp
                       files_per_batch: int | None = None) -> DataFrame:
     """Fold every ride file under ``source`` into the stored rollup; returns the rollup read back."""
     base = checkpoint_dir(spark)
-    checkpoint = checkpoint or f"{base.rstrip('/')}/rollup-stream-{abs(hash(rollup_path.rstrip('/'))):x}"
+    checkpoint = checkpoint or f"{base.rstrip('/')}/rollup-stream-{stable_key(rollup_path)}"
     reader = spark.readStream.schema(RIDES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
