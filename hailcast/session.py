@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import tempfile
 import uuid
@@ -52,7 +51,3 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
 
-
-def stable_key(path: str) -> str:
-    """A short name derived from ``path`` that is the same in every process (for progress folders)."""
-    return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:16]

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from hailcast.functions.columns import hour_bucket, is_completed
 from hailcast.schemas import HOURLY_COLUMNS, RIDES_SCHEMA
-from hailcast.session import checkpoint_dir, stable_key
+from hailcast.session import checkpoint_dir
 from hailcast.sources.store import has_data_files, read_rollup, write_rollup
 
 
@@ -58,9 +58,13 @@ def merge_into_rollup(spark: SparkSession, updates: DataFrame, rollup_path: str)
 
 def run_rollup_stream(spark: SparkSession, source: str, rollup_path: str, checkpoint: str | None = None,
                       files_per_batch: int | None = None) -> DataFrame:
-    """Fold every ride file under ``source`` into the stored rollup; returns the rollup read back."""
-    base = checkpoint_dir(spark)
-    checkpoint = checkpoint or f"{base.rstrip('/')}/rollup-stream-{stable_key(rollup_path)}"
+    """Fold every ride file under ``source`` into the stored rollup; returns the rollup read back.
+
+    Progress and aggregation state default to ``<rollup_path>/_progress`` (hidden from
+    readers of the table), so a restarted run resumes where the last one stopped.
+    """
+    checkpoint_dir(spark)
+    checkpoint = checkpoint or f"{rollup_path.rstrip('/')}/_progress"
     reader = spark.readStream.schema(RIDES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
