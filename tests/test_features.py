@@ -23,9 +23,10 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_duckdb(spark, name, sql):
-    d = sf_dir("sf0.01")
+def test_matches_duckdb(spark, scale, name, sql):
+    d = sf_dir(scale)
     assert_same(getattr(jobs, name + "_job")(spark, d), duck(d), sql)
 
 
