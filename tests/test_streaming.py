@@ -65,3 +65,17 @@ def test_rollup_stream_equals_batch_rollup(spark):
     rollup = shared_work_dir(spark, "test-stream-out") + "/hourly_demand"
     out = run_rollup_stream(spark, source + "/*", rollup, files_per_batch=1)
     assert rows(out.collect()) == rows(hourly_demand(rides).collect())
+
+
+def test_ingest_from_raw_csv_files(spark):
+    from hailcast.sources import csv_files
+
+    d = sf_dir("sf0.001")
+    rides = jobs.read_rides(spark, d)
+    warehouse = shared_work_dir(spark, "test-csv-ingest")
+    empty = rides.limit(0)
+    seed_warehouse(spark, warehouse, empty, jobs.read_drivers(spark, d).limit(0), jobs.read_riders(spark, d).limit(0))
+    landing = shared_work_dir(spark, "test-csv-landing")
+    csv_files.write_rides_csv(rides, landing, rows_per_file=500)
+    out = ingest_landed(spark, landing, warehouse, landing_format="csv", files_per_batch=2)
+    assert rows(out.collect()) == rows(hourly_demand(rides).collect())
