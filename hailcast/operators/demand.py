@@ -20,7 +20,7 @@ from hailcast.functions.columns import (
 
 
 def as_of_column(as_of) -> Column:
-    """The reference time of a look-back: a given wall-clock time, else the current local time."""
+    """The anchor time of a look-back: a given wall-clock time, else the current local time."""
     if as_of is None:
         return F.localtimestamp()
     if isinstance(as_of, Column):

@@ -89,3 +89,40 @@ def test_forecast_first_step_equals_direct_prediction(spark):
     row = features.with_features(extended).where(F.col("hour_bucket") == hours[0])
     direct = training.score(run.models["Velmora"], row).collect()[0]["prediction"]
     assert abs(direct - out[0]["predicted_demand"]) < 1e-9
+
+
+def test_daily_run_ingests_then_retrains(spark):
+    from hailcast.plans.daily import daily_ingest_and_retrain
+    from hailcast.plans.etl import seed_warehouse, table_paths
+    from hailcast.sources.store import read_rides_table
+
+    d = sf_dir("sf0.01")
+    warehouse = shared_work_dir(spark, "test-daily")
+    rides = jobs.read_rides(spark, d)
+    seed_warehouse(spark, warehouse, rides, jobs.read_drivers(spark, d), jobs.read_riders(spark, d))
+    landing = shared_work_dir(spark, "test-daily-landing")
+    lines = jobs.read_export_lines(spark, d)
+    lines.coalesce(1).write.mode("overwrite").parquet(landing + "/all")
+    first = daily_ingest_and_retrain(spark, landing + "/*", warehouse, QUICK).collect()
+    stored = read_rides_table(spark, table_paths(warehouse)["rides"]).count()
+    assert stored > rides.count()
+    assert first and all(r["mae"] >= 0 and r["mape"].endswith("%") for r in first)
+    second = daily_ingest_and_retrain(spark, landing + "/*", warehouse, QUICK).collect()
+    assert read_rides_table(spark, table_paths(warehouse)["rides"]).count() == stored
+    assert {r["city"] for r in second} == {r["city"] for r in first}
+    runs = spark.read.parquet(warehouse + "/model_runs")
+    assert runs.groupBy("city").count().where("count != 2").count() == 0
+
+
+def test_dashboard_snapshot_has_every_figure(spark):
+    from hailcast.plans.dashboard import dashboard_snapshot
+
+    d = sf_dir("sf0.01")
+    rides, roster = jobs.read_rides(spark, d), jobs.read_drivers(spark, d)
+    gap = features.demand_series_gap_filled(hourly_demand(rides.where(F.col("city") == "Velmora")))
+    run = training.train_cities(features.feature_frame_gap_filled(gap), QUICK)
+    snap = dashboard_snapshot(rides, roster, "Velmora", hours_ahead=6, run=run)
+    figures = {r["figure"]: r["count"] for r in snap.groupBy("figure").count().collect()}
+    assert set(figures) == {"kpi", "revenue_trend", "hotspots", "surge_curve", "rating_histogram",
+                            "earnings_box", "forecast"}
+    assert figures["forecast"] == 6 and figures["kpi"] == 2 and figures["earnings_box"] == 8
