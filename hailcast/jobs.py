@@ -67,6 +67,10 @@ def revenue_trend_completed_days_job(spark: SparkSession, data_dir: str) -> Data
     return revenue.revenue_trend_completed_days(read_rides(spark, data_dir))
 
 
+def payment_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.payment_mix(read_rides(spark, data_dir))
+
+
 def platform_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.platform_kpis(read_rides(spark, data_dir))
 

@@ -121,3 +121,39 @@ SELECT CAST(sum(final_fare) FILTER (WHERE ride_status = 'completed') AS DECIMAL(
        count(DISTINCT city) AS active_cities
 FROM rides
 """
+
+
+def payment_mix(rides: DataFrame, city: str | None = None) -> DataFrame:
+    """Per city and payment type: rides, completed rides, revenue and the share of the city's revenue.
+
+    A null payment type is its own group. The share is a window over the small
+    per-city result, not over rides.
+    """
+    per_type = (
+        city_filter(rides, city)
+        .groupBy("city", "payment_type")
+        .agg(
+            F.count(F.lit(1)).alias("rides"),
+            F.count_if(is_completed()).alias("completed_rides"),
+            F.sum(F.when(is_completed(), F.col("final_fare"))).cast(T.DecimalType(18, 2)).alias("revenue"),
+        )
+    )
+    city_total = F.sum("revenue").over(Window.partitionBy("city"))
+    share = F.try_divide(F.lit(100.0) * F.col("revenue").cast(T.DoubleType()), city_total.cast(T.DoubleType()))
+    return per_type.select(
+        "city", "payment_type", "rides", "completed_rides", "revenue", share.alias("revenue_share_pct")
+    ).orderBy("city", F.asc_nulls_first("payment_type"))
+
+
+PAYMENT_MIX_SQL = """
+WITH g AS (
+  SELECT city, payment_type, count(*) AS rides,
+         count(*) FILTER (WHERE ride_status = 'completed') AS completed_rides,
+         CAST(sum(final_fare) FILTER (WHERE ride_status = 'completed') AS DECIMAL(18,2)) AS revenue
+  FROM rides GROUP BY 1, 2
+)
+SELECT city, payment_type, rides, completed_rides, revenue,
+       CASE WHEN sum(revenue) OVER (PARTITION BY city) = 0 THEN NULL
+            ELSE 100.0 * revenue::DOUBLE / (sum(revenue) OVER (PARTITION BY city))::DOUBLE END AS revenue_share_pct
+FROM g ORDER BY city, payment_type NULLS FIRST
+"""

@@ -18,6 +18,7 @@ CASES = [
     ("revenue_trend", revenue.REVENUE_TREND_SQL),
     ("revenue_trend_completed_days", revenue.REVENUE_TREND_COMPLETED_DAYS_SQL),
     ("platform_kpis", revenue.PLATFORM_KPIS_SQL),
+    ("payment_mix", revenue.PAYMENT_MIX_SQL),
     ("surge_analysis", surge.SURGE_ANALYSIS_SQL),
     ("surge_analysis_detail", surge.SURGE_ANALYSIS_DETAIL_SQL),
     ("surge_peak_hours", surge.SURGE_PEAK_HOURS_SQL),
