@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -29,8 +30,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory). Only when
-    neither is set, as in a local test session, a fresh folder of our own is made and
-    registered, so lineage can still be cut with ``checkpoint()``.
+    neither is set, and only in a local session, a fresh temporary folder is made and
+    registered. On a cluster a machine's own folder would be out of other machines' reach,
+    so there the missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -38,6 +40,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         configured = tempfile.mkdtemp(prefix="hailcast-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
