@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailcast.llm import captures, contamination, mixing, outliers, ranking, simhash, token_counts
+from hailcast.llm import captures, contamination, mixing, outliers, ranking, repeats, simhash, templates, token_counts
 from hailcast.llm.tables import read_table
 from hailcast.session import shared_work_dir
 
@@ -65,3 +65,25 @@ def token_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     counts = token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer, shared_work_dir(spark, "tokens") + "/cache")
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def _without_repeats(found: DataFrame) -> DataFrame:
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def repeated_bytes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes left of every document once strings of 200 bytes that occur elsewhere are removed."""
+    found = _without_repeats(repeats.remove_repeated_bytes(read_table(spark, data_dir, "documents")))
+    return found.withColumnRenamed("n_symbols", "n_bytes")
+
+
+def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words left of every document once passages of 50 words from earlier documents are removed."""
+    found = _without_repeats(repeats.remove_repeated_passages(read_table(spark, data_dir, "documents")))
+    return found.withColumnRenamed("n_symbols", "n_words").drop("n_spans")
+
+
+def template_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without template lines, with the number of lines it had and lost."""
+    found = templates.drop_template_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("document.doc_id", "n_lines", "n_dropped", "document.text")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hailcast.session import checkpoint_dir
+from hailcast.session import checkpoint_dir, shared_work_dir
 from hailcast.sources.tables import table_path
 
 
@@ -19,3 +19,11 @@ def saved(frame: DataFrame) -> DataFrame:
     """
     checkpoint_dir(frame.sparkSession)
     return frame.checkpoint()
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """As ``saved``, but as a Parquet table, which takes less room for many rows."""
+    spark = frame.sparkSession
+    path = shared_work_dir(spark, "table") + "/rows"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
