@@ -8,6 +8,7 @@ folder inside the session's shared checkpoint location.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hailcast.operators import demand, drivers, revenue, surge
 from hailcast.operators import conform as _conform
@@ -186,10 +187,6 @@ def feature_frame_gap_filled_job(spark: SparkSession, data_dir: str) -> DataFram
     return _features.feature_frame_gap_filled(_gap_filled(spark, data_dir))
 
 
-def feature_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _features.feature_matrix(_features.feature_frame(_series(spark, data_dir)))
-
-
 def demand_regime_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pricing.demand_regime(read_rides(spark, data_dir))
 
@@ -240,23 +237,9 @@ def refresh_hourly_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- training and forecasting ---------------------------------------------------------------
 
 
-_RUNS: dict = {}
-
-
-def training_run(spark: SparkSession, data_dir: str, gap_filled: bool = False,
-                 settings: _training.TreeSettings = _training.TreeSettings()) -> _training.TrainingRun:
-    """The session's fitted per-city models for a data folder, fitted once and shared by the jobs."""
-    import os
-
-    key = (id(spark.sparkContext), os.path.abspath(data_dir), gap_filled, settings)
-    if key not in _RUNS:
-        hourly = demand.hourly_demand(read_rides(spark, data_dir))
-        if gap_filled:
-            frame = _features.feature_frame_gap_filled(_features.demand_series_gap_filled(hourly, ordered=False))
-        else:
-            frame = _features.feature_frame(_features.demand_series(hourly, ordered=False))
-        _RUNS[key] = _training.train_cities(frame, settings)
-    return _RUNS[key]
+def training_run(spark: SparkSession, data_dir: str) -> _training.TrainingRun:
+    """Models of every eligible city, fitted on the stored rides as they are now."""
+    return _training.train_cities(_features.feature_frame(_series(spark, data_dir)))
 
 
 def trainable_cities_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,22 +278,15 @@ def training_run_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = training_run(spark, data_dir)
-    models = shared_work_dir(spark, "training") + "/models"
-    _training.save_models(run, models)
-    return _training.model_roundtrip(run, models)
+    return _training.model_roundtrip(run, shared_work_dir(spark, "training") + "/models")
 
 
 def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = training_run(spark, data_dir, gap_filled=True)
-    return _forecast.recursive_forecast(run, _gap_filled(spark, data_dir), hours_ahead=24)
+    return _forecast.demand_forecast(_gap_filled(spark, data_dir), hours_ahead=24)
 
 
 def dashboard_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard for the city with the most rides."""
-    from pyspark.sql import functions as F
-
     rides = read_rides(spark, data_dir)
     top = rides.groupBy("city").count().orderBy(F.desc("count"), "city").limit(1).collect()
-    city = top[0]["city"] if top else None
-    run = training_run(spark, data_dir, gap_filled=True)
-    return _dashboard.dashboard_snapshot(rides, read_drivers(spark, data_dir), city, run=run)
+    return _dashboard.dashboard_snapshot(rides, read_drivers(spark, data_dir), top[0]["city"] if top else None)

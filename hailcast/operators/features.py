@@ -134,10 +134,9 @@ def rolling_std_features(series: DataFrame) -> DataFrame:
     return series.select("city", "hour_bucket", *rolling_columns(kinds=("std",)))
 
 
-def feature_columns(frame: DataFrame) -> list[str]:
-    """Model inputs: every column except the six rollup columns and the target, in order."""
-    excluded = set(HOURLY_COLUMNS) | {TARGET}
-    return [c for c in frame.columns if c not in excluded]
+def feature_columns() -> list[str]:
+    """The 19 model inputs, in order."""
+    return [*CALENDAR_COLUMNS, *CYCLICAL_COLUMNS, *LAG_COLUMNS, *ROLLING_COLUMNS]
 
 
 def with_features(series: DataFrame) -> DataFrame:
@@ -159,16 +158,7 @@ def feature_frame(series: DataFrame) -> DataFrame:
 
 def feature_frame_gap_filled(gap_filled: DataFrame) -> DataFrame:
     """Model-ready rows over a gap-filled series; only a null feature drops a row."""
-    full = with_features(gap_filled)
-    return full.dropna(how="any", subset=feature_columns(full))
-
-
-def feature_matrix(frame: DataFrame) -> DataFrame:
-    """The ordered model input columns of ``frame`` as (position, feature) rows."""
-    names = feature_columns(frame)
-    return frame.sparkSession.createDataFrame(
-        [(i + 1, n) for i, n in enumerate(names)], "position int, feature string"
-    )
+    return with_features(gap_filled).dropna(how="any", subset=feature_columns())
 
 
 # DuckDB statements for the features over the hourly rollup of rides.
@@ -295,12 +285,3 @@ FEATURE_FRAME_GAP_FILLED_SQL = _HOURLY_CTE + """
 SELECT * FROM f WHERE lag_168h IS NOT NULL AND rolling_mean_168h IS NOT NULL AND rolling_std_168h IS NOT NULL
 ORDER BY city, hour_bucket
 """
-
-FEATURE_MATRIX_SQL = """
-SELECT CAST(position AS INTEGER) AS position, feature FROM (VALUES
-  (1, 'hour_of_day'), (2, 'day_of_week'), (3, 'is_weekend'), (4, 'hour_sin'), (5, 'hour_cos'),
-  (6, 'dow_sin'), (7, 'dow_cos'), (8, 'lag_1h'), (9, 'lag_2h'), (10, 'lag_3h'), (11, 'lag_24h'),
-  (12, 'lag_48h'), (13, 'lag_168h'), (14, 'rolling_mean_3h'), (15, 'rolling_std_3h'),
-  (16, 'rolling_mean_24h'), (17, 'rolling_std_24h'), (18, 'rolling_mean_168h'), (19, 'rolling_std_168h')
-) AS t(position, feature) ORDER BY position
-"""

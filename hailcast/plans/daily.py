@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hailcast.operators.features import demand_series, feature_frame
 from hailcast.plans.etl import table_paths
-from hailcast.plans.training import TreeSettings, log_training_run, save_models, train_cities, training_summary
+from hailcast.plans.training import log_training_run, save_models, train_cities, training_summary
+from hailcast.plans.trees import TreeSettings
 from hailcast.sources.store import read_rollup
 from hailcast.streaming.ingest import ingest_landed
 
-log = logging.getLogger(__name__)
-
 
 def daily_ingest_and_retrain(spark: SparkSession, landing: str, warehouse: str,
                              settings: TreeSettings = TreeSettings()) -> DataFrame:
@@ -30,6 +27,4 @@ def daily_ingest_and_retrain(spark: SparkSession, landing: str, warehouse: str,
     base = warehouse.rstrip("/")
     log_training_run(run, f"{base}/model_runs")
     save_models(run, f"{base}/models")
-    summary = training_summary(run)
-    log.info("retrained %d cities", len(run.models))
-    return summary
+    return training_summary(run)

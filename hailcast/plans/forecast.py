@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 
 from hailcast.functions.columns import weekday_monday0
 from hailcast.operators.features import LAGS, ROLLING_WINDOWS, feature_frame_gap_filled
-from hailcast.plans.training import MIN_ROWS, TrainingRun, TreeSettings, score, train_cities
+from hailcast.plans.training import MIN_ROWS, TrainingRun, score, train_cities
+from hailcast.plans.trees import TreeSettings
 from hailcast.session import checkpoint_dir
 
 HISTORY = max(max(LAGS), max(ROLLING_WINDOWS))
@@ -76,24 +77,11 @@ def recursive_forecast(run: TrainingRun, gap_filled: DataFrame, hours_ahead: int
     """``hours_ahead`` one-step predictions per modelled city, each fed back into the history."""
     if not MIN_HORIZON <= hours_ahead <= MAX_HORIZON:
         raise ValueError(f"hours_ahead must be between {MIN_HORIZON} and {MAX_HORIZON}")
-    spark = gap_filled.sparkSession
-    checkpoint_dir(spark)
-    cities = sorted(run.models)
-    schema = "city string, timestamp timestamp_ntz, predicted_demand double"
-    if not cities:
-        return spark.createDataFrame([], schema)
-    width = max(1, min(len(cities), spark.sparkContext.defaultParallelism))
-    state = initial_state(gap_filled.where(F.col("city").isin(cities))).coalesce(width).checkpoint(eager=True)
+    checkpoint_dir(gap_filled.sparkSession)
+    state = initial_state(gap_filled.join(run.models.select("city"), "city", "left_semi")).checkpoint()
     outputs = []
     for _ in range(hours_ahead):
-        feats = next_hour_features(state)
-        scored = None
-        for city in cities:
-            part = score(run.models[city], feats.where(F.col("city") == F.lit(city)))
-            scored = part if scored is None else scored.unionByName(part)
-        # One row per city: keep the state in a few partitions so the per-city union does
-        # not multiply partitions from step to step.
-        step = scored.select("city", "hour_bucket", "history", "prediction").coalesce(width).checkpoint(eager=True)
+        step = score(run.models, next_hour_features(state)).select("city", "hour_bucket", "history", "prediction").checkpoint()
         outputs.append(step.select("city", F.col("hour_bucket").alias("timestamp"),
                                    F.col("prediction").alias("predicted_demand")))
         state = step.select(
@@ -113,7 +101,4 @@ def demand_forecast(gap_filled: DataFrame, hours_ahead: int = 24, city: str | No
         gap_filled = gap_filled.where(F.col("city") == F.lit(city))
     if run is None:
         run = train_cities(feature_frame_gap_filled(gap_filled), settings, MIN_ROWS)
-    elif city is not None:
-        run = TrainingRun(run.frame, run.features, {c: m for c, m in run.models.items() if c == city},
-                          run.train_rows, run.test_rows, run.settings, run.started_at)
     return recursive_forecast(run, gap_filled, hours_ahead)

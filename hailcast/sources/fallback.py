@@ -4,20 +4,30 @@ from __future__ import annotations
 
 import logging
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from hailcast.schemas import RIDES_SCHEMA
 from hailcast.sources.csv_files import read_rides_csv
-from hailcast.sources.store import has_data_files, read_rides_table
+from hailcast.sources.store import path_exists, read_rides_table
 
 log = logging.getLogger(__name__)
 
 
+def reachable(spark: SparkSession, path: str | None) -> bool:
+    """Whether ``path`` is there, empty or not; a store that doesn't answer isn't."""
+    try:
+        return bool(path) and path_exists(spark, path)
+    except Py4JJavaError as error:
+        log.warning("%s can't be reached: %s", path, error.java_exception)
+        return False
+
+
 def resolve_source(spark: SparkSession, primary: str | None, csv_folder: str | None) -> str:
     """Which source to read, decided once before reading: 'primary', 'csv' or 'none'."""
-    if primary and has_data_files(spark, primary):
+    if reachable(spark, primary):
         return "primary"
-    if csv_folder and has_data_files(spark, csv_folder):
+    if reachable(spark, csv_folder):
         return "csv"
     return "none"
 
@@ -25,7 +35,7 @@ def resolve_source(spark: SparkSession, primary: str | None, csv_folder: str | N
 def load_rides(spark: SparkSession, primary: str | None, csv_folder: str | None) -> DataFrame:
     """Rides from the primary Parquet store if reachable, else the CSV export folder, else empty.
 
-    Only a missing source causes a fallback; an error while reading a source that
+    Only a missing or unreachable source causes a fallback, an empty one doesn't; an error while reading a source that
     exists is raised.
     """
     choice = resolve_source(spark, primary, csv_folder)

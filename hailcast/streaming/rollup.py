@@ -60,12 +60,12 @@ def run_rollup_stream(spark: SparkSession, source: str, rollup_path: str, checkp
                       files_per_batch: int | None = None) -> DataFrame:
     """Fold every ride file under ``source`` into the stored rollup; returns the rollup read back.
 
-    Progress and aggregation state default to ``<rollup_path>/_progress`` (hidden from
-    readers of the table), so a restarted run resumes where the last one stopped.
+    Progress and aggregation state default to ``<rollup_path>_progress``, beside the table, so
+    replacing the table keeps them and a restarted run resumes where the last one stopped.
     """
     checkpoint_dir(spark)
-    checkpoint = checkpoint or f"{rollup_path.rstrip('/')}/_progress"
-    reader = spark.readStream.schema(RIDES_SCHEMA)
+    checkpoint = checkpoint or f"{rollup_path.rstrip('/')}_progress"
+    reader = spark.readStream.schema(RIDES_SCHEMA).option("maxFileAge", "36500d")  # late files count too
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     updates = rollup_updates(reader.parquet(source))

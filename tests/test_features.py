@@ -19,7 +19,6 @@ CASES = [
     ("rolling_std_features", features.ROLLING_STD_FEATURES_SQL),
     ("feature_frame", features.FEATURE_FRAME_SQL),
     ("feature_frame_gap_filled", features.FEATURE_FRAME_GAP_FILLED_SQL),
-    ("feature_matrix", features.FEATURE_MATRIX_SQL),
 ]
 
 
@@ -44,7 +43,7 @@ def test_two_hundred_consecutive_hours(spark):
     first = rows[0]
     assert first["y"] == 169 and first["lag_168h"] == 1 and first["rolling_mean_3h"] == 167
     assert first["rolling_std_3h"] == 1 and first["rolling_mean_168h"] == 84.5
-    assert features.feature_columns(frame) == [
+    assert features.feature_columns() == [
         "hour_of_day", "day_of_week", "is_weekend", "hour_sin", "hour_cos", "dow_sin", "dow_cos",
         "lag_1h", "lag_2h", "lag_3h", "lag_24h", "lag_48h", "lag_168h", "rolling_mean_3h", "rolling_std_3h",
         "rolling_mean_24h", "rolling_std_24h", "rolling_mean_168h", "rolling_std_168h",

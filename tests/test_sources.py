@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hailcast import jobs
 from hailcast.schemas import RIDE_COLUMNS
 from hailcast.session import shared_work_dir
-from hailcast.sources import csv_files, fallback, jdbc, store
+from hailcast.sources import csv_files, exports, fallback, jdbc, store
 from tests.conftest import rows, sf_dir
 
 
@@ -19,6 +19,31 @@ def test_csv_round_trip_is_exact(spark):
     assert again.count() == 10
 
 
+def test_csv_keeps_any_text(spark):
+    # Made-up payment types with everything that CSV treats specially.
+    texts = [" Lead", "UPI ", "a\nb", 'say "hi", you', "", None, "x" * 100_000]
+    rides = jobs.read_rides(spark, sf_dir("sf0.001")).orderBy("ride_id").limit(len(texts))
+    first = rides.agg(F.min("ride_id")).first()[0]
+    named = {r.ride_id: texts[i] for i, r in enumerate(rides.select("ride_id").collect())}
+    pairs = spark.createDataFrame(list(named.items()), "ride_id bigint, t string")
+    odd = rides.join(pairs, "ride_id").withColumn("payment_type", F.col("t")).select(*RIDE_COLUMNS)
+    back = csv_files.csv_round_trip(odd, shared_work_dir(spark, "test-csv-odd"))
+    assert {r.ride_id: r.payment_type for r in back.collect()} == named and first in named
+
+
+def test_long_quoted_export_field(spark):
+    line = spark.createDataFrame([('1,"' + "x" * 100_000 + '",2',)], "line string")
+    assert [len(f) for f in line.select(exports.csv_fields(F.col("line"))).first()[0]] == [1, 100_002, 1]
+
+
+def test_empty_and_unreachable_primary(spark):
+    rides = jobs.read_rides(spark, sf_dir("sf0.001"))
+    folder = shared_work_dir(spark, "test-fallback-2")
+    csv_files.write_rides_csv(rides, folder)
+    assert fallback.load_rides(spark, tempfile.mkdtemp(prefix="hailcast-empty-"), folder).count() == 0
+    assert fallback.resolve_source(spark, "nosuchstore://host/rides", folder) == "csv"
+
+
 def test_table_append_partitions_by_request_date(spark):
     rides = jobs.read_rides(spark, sf_dir("sf0.001"))
     path = shared_work_dir(spark, "test-append") + "/rides"
@@ -47,10 +72,11 @@ def test_jdbc_ranges_cover_every_row(spark):
     rides = jobs.read_rides(spark, sf_dir("odd"))
     url = "jdbc:derby:memory:hailcasttest;create=true"
     driver = "org.apache.derby.jdbc.EmbeddedDriver"
+    rides = rides.withColumn("vehicle_type", F.when(F.col("ride_id") % 7 == 0, F.repeat("vehicle_type", F.lit(200))).otherwise(F.col("vehicle_type")))
     jdbc.write_rides_jdbc(rides, "RIDES", url=url, driver=driver)
     back = jdbc.jdbc_scan(spark, "RIDES", url=url, driver=driver, num_partitions=5)
     assert back.rdd.getNumPartitions() == 5
     assert rows(back.collect()) == rows(rides.collect())
     city = rides.select("city").first()[0]
-    one = jdbc.jdbc_scan(spark, "RIDES", url=url, driver=driver, city=city)
+    one = jdbc.jdbc_scan(spark, "RIDES", url=url, driver=driver, city=city, push_filters=False)
     assert one.count() == rides.where(F.col("city") == city).count()

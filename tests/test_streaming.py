@@ -1,3 +1,8 @@
+import glob
+import os
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
 from hailcast import jobs
@@ -6,7 +11,7 @@ from hailcast.operators.demand import hourly_demand
 from hailcast.plans.etl import seed_warehouse, table_paths
 from hailcast.session import shared_work_dir
 from hailcast.sources import exports
-from hailcast.streaming.ingest import ingest_landed
+from hailcast.streaming.ingest import ingest_landed, process_deliveries
 from hailcast.streaming.rollup import run_rollup_stream
 from tests.conftest import duck, rows, sf_dir
 
@@ -54,6 +59,9 @@ def test_incremental_ingest_equals_rollup_of_first_landed_rides(spark):
     expected = rows(duck(d).execute(sql).fetchall())
     assert rows(result.collect()) == expected
     assert rows(again.collect()) == expected
+    ridden = spark.read.parquet(paths["rides"]).select("driver_id").where("driver_id IS NOT NULL").distinct()
+    landed = ridden.join(jobs.read_rides(spark, d).select("driver_id"), "driver_id", "left_anti")
+    assert landed.join(spark.read.parquet(paths["drivers"]), "driver_id", "left_anti").count() == 0
     assert before
 
 
@@ -67,6 +75,23 @@ def test_rollup_stream_equals_batch_rollup(spark):
     assert rows(out.collect()) == rows(hourly_demand(rides).collect())
 
 
+def test_old_files_count(spark):
+    rides = jobs.read_rides(spark, sf_dir("sf0.001"))
+    source = shared_work_dir(spark, "test-stream-old").replace("file:", "", 1)
+    for i in range(2):
+        rides.where(F.col("ride_id") % 2 == i).coalesce(1).write.mode("overwrite").parquet(f"{source}/p{i}")
+    for file in glob.glob(f"{source}/p0/*.parquet"):
+        os.utime(file, (time.time() - 10 * 86400,) * 2)
+    out = run_rollup_stream(spark, source + "/*", shared_work_dir(spark, "test-stream-old-out") + "/hourly_demand")
+    assert rows(out.collect()) == rows(hourly_demand(rides).collect())
+
+
+def test_delivery_without_header_stops_the_ingest(spark):
+    lines = jobs.read_export_lines(spark, sf_dir("sf0.001")).where("line_no > 1")
+    with pytest.raises(ValueError, match="header"):
+        process_deliveries(spark, lines, shared_work_dir(spark, "test-headless"), 0)
+
+
 def test_ingest_from_raw_csv_files(spark):
     from hailcast.sources import csv_files
 

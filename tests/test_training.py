@@ -1,17 +1,18 @@
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from hailcast import jobs
 from hailcast.operators import features
 from hailcast.operators.demand import hourly_demand
-from hailcast.plans import forecast, training
+from hailcast.plans import forecast, training, trees
 from hailcast.session import shared_work_dir
 from tests.conftest import assert_same, duck, sf_dir
 
 # Few trees keep the tests quick; the library default is 400.
-QUICK = training.TreeSettings(trees=8)
+QUICK = trees.TreeSettings(trees=8)
 
 
 def _frame_of(spark, n):
@@ -56,13 +57,14 @@ def run(spark):
 def test_models_score_non_negative_and_round_trip(spark, run):
     preds = training.holdout_predictions(run)
     assert preds.where("prediction < 0 OR isnan(prediction)").count() == 0
-    assert preds.count() == sum(run.test_rows.values())
+    assert preds.count() == run.rows("test").count()
     models = shared_work_dir(spark, "test-models")
     rt = training.model_roundtrip(run, models)
     training.save_models(run, models)
     assert rt.where(F.abs(F.col("prediction_before") - F.col("prediction_after")) > 1e-9).count() == 0
-    _, feats = training.load_model(spark, models, "Sāketpur")
-    assert feats == run.features
+    loaded = {r.city: r.features for r in training.load_models(spark, models).select("city", "features").collect()}
+    assert loaded == {"Velmora": run.features, "Sāketpur": run.features}
+    assert training.load_models(spark, models).count() == 2
 
 
 def test_run_log_appends(spark, run):
@@ -87,7 +89,7 @@ def test_forecast_first_step_equals_direct_prediction(spark):
     extended = gap.unionByName(spark.createDataFrame(
         [("Velmora", hours[0], 0, 0, None, None)], gap.schema))
     row = features.with_features(extended).where(F.col("hour_bucket") == hours[0])
-    direct = training.score(run.models["Velmora"], row).collect()[0]["prediction"]
+    direct = training.score(run.models, row).collect()[0]["prediction"]
     assert abs(direct - out[0]["predicted_demand"]) < 1e-9
 
 
@@ -126,3 +128,22 @@ def test_dashboard_snapshot_has_every_figure(spark):
     assert set(figures) == {"kpi", "revenue_trend", "hotspots", "surge_curve", "rating_histogram",
                             "earnings_box", "forecast"}
     assert figures["forecast"] == 6 and figures["kpi"] == 2 and figures["earnings_box"] == 8
+
+
+def test_trees_fit_a_step_and_ignore_noise_columns():
+    draw = np.random.default_rng(1)
+    x = draw.random((600, 4))
+    y = np.where(x[:, 2] > 0.5, 10.0, 2.0) + x[:, 0]
+    forest = trees.fit_forest(x[:500], y[:500], trees.TreeSettings())
+    assert np.median(np.abs(trees.predict(forest, x[500:]) - y[500:])) < 0.2
+    assert len(forest["roots"]) == 401 and forest["feature"].count(-1) <= 400 * 31 + 1
+
+
+def test_every_fitting_job_at_full_size(spark):
+    d = sf_dir("sf0.01")
+    eligible = {r.city for r in jobs.trainable_cities_job(spark, d).collect() if r.eligible}
+    for job in (jobs.train_demand_model_job, jobs.training_run_log_job, jobs.model_roundtrip_job,
+                jobs.holdout_predictions_job, jobs.training_summary_job, jobs.demand_forecast_job):
+        assert {r.city for r in job(spark, d).select("city").distinct().collect()} == eligible
+    naive = jobs.forecast_metrics_job(spark, d).agg(F.avg("mae")).first()[0]
+    assert jobs.training_run_log_job(spark, d).agg(F.avg("mae")).first()[0] < naive
