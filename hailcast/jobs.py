@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailcast.operators import demand, drivers, revenue, surge
+from hailcast.operators import demand, driver_charts, drivers, retention, revenue, surge, utilisation
 from hailcast.operators import conform as _conform
 from hailcast.operators import dimensions as _dims
 from hailcast.operators import features as _features
@@ -24,7 +24,7 @@ from hailcast.sources import exports as _exports
 from hailcast.sources import fallback as _fallback
 from hailcast.sources import store as _store
 from hailcast.sources.tables import read_cities, read_export_lines
-from hailcast.sources.tables import read_drivers, read_riders, read_rides
+from hailcast.sources.tables import read_driver_shifts, read_drivers, read_riders, read_rides
 from hailcast.sources.tables import table_path
 
 
@@ -56,6 +56,18 @@ def demand_hotspots_all_time_job(spark: SparkSession, data_dir: str) -> DataFram
     return demand.demand_hotspots_all_time(read_rides(spark, data_dir))
 
 
+def demand_by_hour_as_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand by hour over the 30 days that end with the latest ride."""
+    rides = read_rides(spark, data_dir)
+    return demand.demand_by_hour(rides, as_of=demand.latest_request(rides))
+
+
+def demand_hotspots_as_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest pickup cells over the 7 days that end with the latest ride."""
+    rides = read_rides(spark, data_dir)
+    return demand.demand_hotspots(rides, as_of=demand.latest_request(rides))
+
+
 def revenue_by_city_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_by_city(read_rides(spark, data_dir))
 
@@ -120,6 +132,18 @@ def driver_earnings_spread_approx_job(spark: SparkSession, data_dir: str) -> Dat
     return drivers.driver_earnings_spread_approx(read_drivers(spark, data_dir), read_rides(spark, data_dir))
 
 
+def driver_charts_by_city_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return driver_charts.driver_charts_by_city(read_drivers(spark, data_dir), read_rides(spark, data_dir))
+
+
+def driver_utilisation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return utilisation.driver_utilisation(read_drivers(spark, data_dir), read_driver_shifts(spark, data_dir), read_rides(spark, data_dir))
+
+
+def rider_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.rider_retention(read_riders(spark, data_dir), read_rides(spark, data_dir))
+
+
 # --- dimensions, exports, features ---------------------------------------------------------
 
 

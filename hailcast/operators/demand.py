@@ -30,6 +30,11 @@ def as_of_column(as_of) -> Column:
     return F.lit(str(as_of)).cast(T.TimestampNTZType())
 
 
+def latest_request(rides: DataFrame) -> _dt.datetime | None:
+    """Time of the latest ride of any city and status, as an anchor that doesn't move with the clock."""
+    return rides.agg(F.max("request_ts")).first()[0]
+
+
 def look_back(rides: DataFrame, days: int | None, as_of=None) -> DataFrame:
     """Rides requested at or after ``as_of`` minus ``days`` days; no upper bound.
 
@@ -225,3 +230,9 @@ GROUP BY 1, 2, 3
 ORDER BY demand_count DESC, city, lat_bucket, lng_bucket
 LIMIT 200
 """
+
+# The same windows, ending with the latest ride.
+DEMAND_BY_HOUR_AS_OF_SQL, DEMAND_HOTSPOTS_AS_OF_SQL = (
+    sql.replace("CAST(current_localtimestamp() AS TIMESTAMP)", "(SELECT max(request_ts) FROM rides)")
+    for sql in (DEMAND_BY_HOUR_SQL, DEMAND_HOTSPOTS_SQL)
+)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_NAMES = ("rides", "ride_exports", "drivers", "riders", "cities")
+TABLE_NAMES = ("rides", "ride_exports", "drivers", "riders", "driver_shifts", "cities")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,6 +31,10 @@ def read_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "riders")
 
 
+def read_driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "driver_shifts")
+
+
 def read_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cities")
 

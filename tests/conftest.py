@@ -8,7 +8,7 @@ import pytest
 
 from hailcast.session import local_session
 
-TABLES = ["rides", "ride_exports", "drivers", "riders", "cities"]
+TABLES = ["rides", "ride_exports", "drivers", "riders", "driver_shifts", "cities"]
 
 
 def data_root() -> str:

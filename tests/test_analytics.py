@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 
 from hailcast import jobs
-from hailcast.operators import demand, drivers, revenue, surge
+from hailcast.operators import demand, driver_charts, drivers, retention, revenue, surge, utilisation
 from hailcast.schemas import DRIVERS_SCHEMA, RIDES_SCHEMA
 from tests.conftest import assert_same, duck, sf_dir
 
@@ -29,6 +29,11 @@ CASES = [
     ("driver_city_performance", drivers.DRIVER_CITY_PERFORMANCE_SQL),
     ("driver_rating_histogram", drivers.DRIVER_RATING_HISTOGRAM_SQL),
     ("driver_earnings_spread", drivers.DRIVER_EARNINGS_SPREAD_SQL),
+    ("demand_by_hour_as_of", demand.DEMAND_BY_HOUR_AS_OF_SQL),
+    ("demand_hotspots_as_of", demand.DEMAND_HOTSPOTS_AS_OF_SQL),
+    ("driver_charts_by_city", driver_charts.DRIVER_CHARTS_BY_CITY_SQL),
+    ("driver_utilisation", utilisation.DRIVER_UTILISATION_SQL),
+    ("rider_retention", retention.RIDER_RETENTION_SQL),
 ]
 
 
