@@ -309,6 +309,10 @@ def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forecast.demand_forecast(_gap_filled(spark, data_dir), hours_ahead=24)
 
 
+def forecast_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _forecast.forecast_backtest(_gap_filled(spark, data_dir))
+
+
 def dashboard_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard for the city with the most rides."""
     rides = read_rides(spark, data_dir)

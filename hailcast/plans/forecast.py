@@ -12,8 +12,9 @@ stays one step long.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,25 +74,54 @@ def next_hour_features(state: DataFrame) -> DataFrame:
     return state.select(*cols)
 
 
-def recursive_forecast(run: TrainingRun, gap_filled: DataFrame, hours_ahead: int = 24) -> DataFrame:
-    """``hours_ahead`` one-step predictions per modelled city, each fed back into the history."""
+def predict_ahead(models: DataFrame, state: DataFrame, hours_ahead: int) -> DataFrame:
+    """``city, hour_bucket, prediction`` of the hours after each row of ``state``, fed back one by one.
+
+    A city may have several rows, each with its own last hour and history; ``step`` counts from 1.
+    """
     if not MIN_HORIZON <= hours_ahead <= MAX_HORIZON:
         raise ValueError(f"hours_ahead must be between {MIN_HORIZON} and {MAX_HORIZON}")
-    checkpoint_dir(gap_filled.sparkSession)
-    state = initial_state(gap_filled.join(run.models.select("city"), "city", "left_semi")).checkpoint()
     outputs = []
-    for _ in range(hours_ahead):
-        step = score(run.models, next_hour_features(state)).select("city", "hour_bucket", "history", "prediction").checkpoint()
-        outputs.append(step.select("city", F.col("hour_bucket").alias("timestamp"),
-                                   F.col("prediction").alias("predicted_demand")))
+    for k in range(1, hours_ahead + 1):
+        step = score(models, next_hour_features(state)).select("city", "hour_bucket", "history", "prediction").checkpoint()
+        outputs.append(step.select("city", "hour_bucket", "prediction", F.lit(k).alias("step")))
         state = step.select(
             "city", F.col("hour_bucket").alias("last_hour"),
             F.concat(F.slice("history", 2, HISTORY - 1), F.array(F.col("prediction"))).alias("history"),
         )
-    out = outputs[0]
-    for o in outputs[1:]:
-        out = out.unionByName(o)
-    return out.orderBy("city", "timestamp")
+    return reduce(DataFrame.unionByName, outputs)
+
+
+def recursive_forecast(run: TrainingRun, gap_filled: DataFrame, hours_ahead: int = 24) -> DataFrame:
+    """``hours_ahead`` one-step predictions per modelled city, each fed back into the history."""
+    checkpoint_dir(gap_filled.sparkSession)
+    state = initial_state(gap_filled.join(run.models.select("city"), "city", "left_semi")).checkpoint()
+    return predict_ahead(run.models, state, hours_ahead).select(
+        "city", F.col("hour_bucket").alias("timestamp"), F.col("prediction").alias("predicted_demand")
+    ).orderBy("city", "timestamp")
+
+
+def forecast_backtest(gap_filled: DataFrame, hours_ahead: int = 24, settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """Error of each city's forecasts over its test hours, per hour ahead.
+
+    A forecast starts at the first test hour and every ``hours_ahead`` hours after it, with a model
+    fitted on the hours before the test and the true demand up to its start. So each test hour is
+    predicted once. ``naive_mae`` is the error of taking the demand one week earlier instead.
+    """
+    run = train_cities(feature_frame_gap_filled(gap_filled), settings, MIN_ROWS)
+    hours = Window.partitionBy("city").orderBy("hour_bucket")
+    tests = run.rows("test").select("city", "hour_bucket", "y", F.col(f"lag_{HISTORY}h").alias("week_before"))
+    starts = tests.withColumn("place", F.row_number().over(hours) - 1).where(F.col("place") % hours_ahead == 0)
+    known = F.collect_list(F.col("ride_requests").cast(T.DoubleType())).over(hours.rowsBetween(-HISTORY, -1))
+    histories = gap_filled.select("city", "hour_bucket", known.alias("history"))
+    state = starts.join(histories, ["city", "hour_bucket"]).select(
+        "city", (F.col("hour_bucket") - F.make_dt_interval(hours=F.lit(1))).alias("last_hour"), "history"
+    ).checkpoint()
+    return predict_ahead(run.models, state, hours_ahead).join(tests, ["city", "hour_bucket"]).groupBy("city", "step").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.avg(F.abs(F.col("y") - F.col("prediction"))).alias("mae"),
+        F.avg(F.abs(F.col("y") - F.col("week_before"))).alias("naive_mae"),
+    )
 
 
 def demand_forecast(gap_filled: DataFrame, hours_ahead: int = 24, city: str | None = None,

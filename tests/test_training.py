@@ -93,6 +93,21 @@ def test_forecast_first_step_equals_direct_prediction(spark):
     assert abs(direct - out[0]["predicted_demand"]) < 1e-9
 
 
+def test_backtest_predicts_each_test_hour_once(spark):
+    hourly = hourly_demand(jobs.read_rides(spark, sf_dir("sf0.01")))
+    gap = features.demand_series_gap_filled(hourly).where(F.col("city") == "Velmora").cache()
+    got = {r.step: r for r in forecast.forecast_backtest(gap, 10, QUICK).collect()}
+    run = training.train_cities(features.feature_frame_gap_filled(gap), QUICK)
+    tests = run.rows("test").orderBy("hour_bucket").collect()
+    assert sorted(got) == list(range(1, 11)) and sum(r.hours for r in got.values()) == len(tests)
+    scored = {r.hour_bucket: r.prediction for r in training.holdout_predictions(run).collect()}
+    for step, r in got.items():
+        mine = tests[step - 1 :: 10]
+        assert r.hours == len(mine) and abs(r.naive_mae - np.mean([abs(t.y - t.lag_168h) for t in mine])) < 1e-9
+    # The first hour of a forecast knows all true demand before it.
+    assert abs(got[1].mae - np.mean([abs(t.y - scored[t.hour_bucket]) for t in tests[::10]])) < 1e-9
+
+
 def test_daily_run_ingests_then_retrains(spark):
     from hailcast.plans.daily import daily_ingest_and_retrain
     from hailcast.plans.etl import seed_warehouse, table_paths
