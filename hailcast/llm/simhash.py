@@ -162,6 +162,14 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2, s
 
 
 def drop_near_duplicates(documents: DataFrame, **options: object) -> DataFrame:
-    """One document of each component: the one with the smallest id."""
-    extra = near_duplicates(documents, **options).filter("doc_id != component_id").select(F.col("doc_id").alias("extra_id")).distinct()
-    return documents.join(extra, F.col("doc_id") == F.col("extra_id"), "left_anti")
+    """One row of each component of near duplicates; repeated rows count as copies.
+
+    Rows are told apart by id and text, so different texts under one id, or without an id, are judged apart.
+    """
+    row = F.xxhash64("doc_id", "text")
+    grouped = saved(near_duplicates(documents.select(row.alias("doc_id"), "text"), **options).groupBy("doc_id", "component_id").count())
+    extra = grouped.filter("doc_id != component_id").select(F.col("doc_id").alias("extra_row"))
+    kept = documents.join(extra, row == F.col("extra_row"), "left_anti")
+    repeated = grouped.filter("doc_id = component_id AND count > 1").select(F.col("doc_id").alias("repeated_row"))
+    again = row == F.col("repeated_row")
+    return kept.join(repeated, again, "left_anti").union(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))
