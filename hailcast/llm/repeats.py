@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hailcast.llm.tables import saved, stored
+from hailcast.llm.tables import may_match, saved, stored
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(5).integers(0, 2**64, 256, np.uint64)
@@ -85,8 +85,6 @@ class Unit:
 BYTES = Unit(bytes, symbols_of_bytes, bytes)
 WORDS = Unit(bytes.split, lambda words: np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)), b" ".join)
 
-#: Slots of the filter that tells which keys may matter: a table of 2 MB at most, safe to broadcast.
-FILTER_WORDS = 1 << 17
 #: Different stretches around one anchor that a task compares by itself.
 CROWD = 2000
 
@@ -94,20 +92,6 @@ _SPAN = T.StructType([T.StructField("first", T.LongType()), T.StructField("last"
 _MORE = T.StructField("more", T.ArrayType(T.LongType()))
 
 
-def _slot(key: str) -> tuple[Column, Column]:
-    mixed = F.xxhash64(F.col(key), F.lit(1))
-    return F.pmod(mixed, F.lit(FILTER_WORDS)), F.shiftright(mixed, 20).bitwiseAND(63).cast("int")
-
-
-def may_match(frame: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """Add ``maybe``: false only where ``key`` is surely not in ``wanted``'s column of that name."""
-    slot, bit = _slot(key)
-    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    table = saved(wanted.select(slot.alias("slot"), one.alias("one")).groupBy("slot").agg(F.bit_or("one").alias("bits")))
-    marked = frame.withColumn("slot", slot).join(F.broadcast(table), "slot", "left")
-    return marked.withColumn("maybe", F.coalesce(F.getbit("bits", bit) == 1, F.lit(False))).drop("slot", "bits")
-
-
 def _places() -> Column:
     """First windows of all the places where a document has a stretch."""
     return F.concat(F.array("first"), F.coalesce("more", F.array().cast("array<long>")))

@@ -14,9 +14,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailcast.llm.tables import saved
+from hailcast.llm.tables import may_match, saved
 
-WORD = r"[^\x20\x09-\x0D]+"
+
+def _words(line: Column) -> Column:
+    """The parts of a line between ASCII white space; plain splits take a fraction of a pattern's time."""
+    for space in "\t\v\f\r":
+        line = F.replace(line, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(line, " "), "")
+
+
+def _lines(documents: DataFrame) -> DataFrame:
+    """``row``, ``line``, a hash of the lines ``around`` it and its ``words``, for each line of each text."""
+    neighbours = lambda at: F.xxhash64(F.get("all", at - 1), F.get("all", at + 1))
+    parsed = F.transform("all", lambda line, at: F.struct(neighbours(at).alias("around"), _words(line).alias("words")))
+    # An outer explode, as Spark would evaluate the array a second time to skip empty ones.
+    lines = documents.select("row", F.split("text", "\n").alias("all")).select("row", F.posexplode_outer(parsed).alias("line", "one"))
+    return lines.select("row", "line", "one.around", "one.words")
 
 
 def _leaf(leading: int) -> Column:
@@ -34,13 +48,9 @@ def template_lines(
     words are fixed. A line between the same two lines each time is part of a longer copy, not a
     template, so of the documents that have a template, at least half must differ in the lines around it.
     """
-    text_lines = F.split("text", "\n")
-    lines = documents.select("row", text_lines.alias("all"), F.posexplode(text_lines).alias("line", "one"))
-    around = F.xxhash64(F.get("all", F.col("line") - 1), F.get("all", F.col("line") + 1))
-    worded = lines.select("row", "line", around.alias("around"), F.regexp_extract_all("one", F.lit(WORD), F.lit(0)).alias("words"))
-    placed = worded.filter(F.size("words") >= min_words).withColumn("leaf", _leaf(leading))
+    placed = _lines(documents).filter(F.size("words") >= min_words).withColumn("leaf", _leaf(leading))
     reached = saved(placed.groupBy("leaf", "around").count().groupBy("leaf").count().filter(F.col("count") >= min_documents).select("leaf"))
-    common = saved(placed.join(reached, "leaf"))
+    common = saved(may_match(placed, "leaf", reached).filter("maybe").drop("maybe").join(reached, "leaf"))
 
     words = common.select("row", "line", "around", "leaf", F.size("words").alias("n"), F.posexplode("words").alias("at", "word"))
     place = words.withColumn("place", F.xxhash64("leaf", "at", "word"))
