@@ -3,7 +3,7 @@
 Lines are sorted into a tree of fixed depth, as log lines are: by their number of words, then by
 their leading words, where words with a digit count as variable. In a leaf, a word stays part
 of the template if enough lines have it in the same place; other places become variable. A
-template recurs if enough of its lines stand between different neighbours.
+template recurs if enough different documents have it, with copies of a document counted once.
 
 Only DataFrame functions are used. Words are counted before they are shuffled, and only those of
 leaves that enough documents reach.
@@ -25,18 +25,22 @@ def _words(line: Column) -> Column:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """``row``, ``line``, a hash of the lines ``around`` it and its ``words``, for each line of each text."""
-    neighbours = lambda at: F.xxhash64(F.get("all", at - 1), F.get("all", at + 1))
-    parsed = F.transform("all", lambda line, at: F.struct(neighbours(at).alias("around"), _words(line).alias("words")))
+    """``row``, ``line``, its ``words``, its length in ``chars`` and that of the ``whole`` text, for each line of each text."""
+    parsed = F.transform("all", lambda line: F.struct(F.length(line).alias("chars"), _words(line).alias("words")))
     # An outer explode, as Spark would evaluate the array a second time to skip empty ones.
-    lines = documents.select("row", F.split("text", "\n").alias("all")).select("row", F.posexplode_outer(parsed).alias("line", "one"))
-    return lines.select("row", "line", "one.around", "one.words")
+    split = documents.select("row", F.length("text").alias("whole"), F.split("text", "\n").alias("all"))
+    return split.select("row", "whole", F.posexplode_outer(parsed).alias("line", "one")).select("row", "line", "one.words", "one.chars", "whole")
 
 
-def _leaf(leading: int) -> Column:
-    """The line's leaf: its number of words and its leading words, variable ones left out."""
+def _opening(leading: int) -> Column:
+    """The line's leading words, variable ones left out."""
     lead = F.transform(F.slice("words", 1, leading), lambda word: F.when(word.rlike("[0-9]"), F.lit("")).otherwise(word))
-    return F.xxhash64(F.size("words"), F.concat_ws(" ", lead))
+    return F.xxhash64(F.concat_ws(" ", lead))
+
+
+def _in_enough(lines: DataFrame, key: str, by: str, least: int) -> DataFrame:
+    """The values of ``key`` that lines with at least ``least`` different values of ``by`` have."""
+    return saved(lines.groupBy(key, by).count().groupBy(key).count().filter(F.col("count") >= least).select(key))
 
 
 def template_lines(
@@ -44,38 +48,42 @@ def template_lines(
 ) -> DataFrame:
     """``row`` and ``line`` (its place) of the lines whose template recurs in ``documents`` (row, text).
 
-    Lines of fewer than ``min_words`` words have no template. At least ``similarity`` of a template's
-    words are fixed. A line between the same two lines each time is part of a longer copy, not a
-    template, so of the documents that have a template, at least half must differ in the lines around it.
+    ``row`` is the same for equal texts and for them alone, so copies of a text count once. Lines of
+    fewer than ``min_words`` words have no template. At least ``similarity`` of a template's words are
+    fixed. It recurs if ``min_documents`` different documents have it. Documents that consist of such
+    lines for more than half are near copies: those whose longest one opens alike count once too.
     """
-    placed = _lines(documents).filter(F.size("words") >= min_words).withColumn("leaf", _leaf(leading))
-    reached = saved(placed.groupBy("leaf", "around").count().groupBy("leaf").count().filter(F.col("count") >= min_documents).select("leaf"))
-    common = saved(may_match(placed, "leaf", reached).filter("maybe").drop("maybe").join(reached, "leaf"))
+    placed = _lines(documents).filter(F.size("words") >= min_words).withColumn("opening", _opening(leading))
+    placed = placed.withColumn("leaf", F.xxhash64(F.size("words"), "opening"))
+    reached = _in_enough(placed, "leaf", "row", min_documents)
+    common = saved(may_match(placed, "leaf", reached).filter("maybe").drop("maybe").join(reached, "leaf").dropDuplicates(["row", "line"]))
 
-    words = common.select("row", "line", "around", "leaf", F.size("words").alias("n"), F.posexplode("words").alias("at", "word"))
+    words = common.select("row", "line", "leaf", F.size("words").alias("n"), F.posexplode("words").alias("at", "word"))
     place = words.withColumn("place", F.xxhash64("leaf", "at", "word"))
     fixed = saved(place.groupBy("place").agg(F.count("*").alias("seen")).filter(F.col("seen") >= min_documents).select("place"))
     # The sum of its fixed places' hashes names a template whatever order they are added in.
     templates = saved(
-        place.join(fixed, "place").groupBy("row", "line", "around", "leaf", "n")
+        place.join(fixed, "place").groupBy("row", "line", "leaf", "n")
         .agg(F.count("*").alias("fixed"), F.sum(F.col("place").cast("decimal(20,0)")).alias("sum"))
-        .filter(F.col("fixed") >= similarity * F.col("n")).select("row", "line", "around", F.xxhash64("leaf", "sum").alias("template"))
+        .filter(F.col("fixed") >= similarity * F.col("n")).select("row", "line", F.xxhash64("leaf", "sum").alias("template"))
     )
-    contexts = templates.groupBy("template", "around").agg(F.count("*").alias("n"))
-    recurring = saved(
-        contexts.groupBy("template").agg(F.count("*").alias("different"), F.sum("n").alias("n"))
-        .filter((F.col("different") >= min_documents) & (2 * F.col("different") >= F.col("n"))).select("template")
+    shared = saved(templates.join(_in_enough(templates, "template", "row", min_documents), "template"))
+    copies = (
+        shared.join(common.select("row", "line", "opening", "chars", "whole"), ["row", "line"]).groupBy("row", "whole")
+        .agg(F.sum("chars").alias("covered"), F.max(F.struct("chars", "opening")).alias("longest"))
+        .filter(2 * F.col("covered") > F.col("whole")).select("row", F.col("longest.opening").alias("copied"))
     )
-    return templates.join(recurring, "template").select("row", "line")
+    counted = shared.join(copies, "row", "left").withColumn("document", F.coalesce("copied", "row"))
+    return shared.join(_in_enough(counted, "template", "document", min_documents), "template").select("row", "line")
 
 
 def drop_template_lines(documents: DataFrame, **options: object) -> DataFrame:
     """``documents`` without their template lines: their columns in the struct ``document``, ``n_lines`` and ``n_dropped``.
 
-    Texts that lose no line stay as they are; null texts stay null. Rows are told apart by id and text,
-    so repeated rows lose the same lines. A text of template lines alone becomes empty.
+    Texts that lose no line stay as they are; null texts stay null. Equal texts lose the same lines. A
+    text of template lines alone becomes empty.
     """
-    row = F.xxhash64("doc_id", "text")
+    row = F.xxhash64("text")
     found = template_lines(documents.select(row.alias("row"), "text"), **options)
     dropped = saved(found.groupBy(F.col("row").alias("in_row")).agg(F.collect_set("line").alias("dropped")))
     whole = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("document"), row.alias("row"))
