@@ -43,17 +43,16 @@ def _in_enough(lines: DataFrame, key: str, by: str, least: int) -> DataFrame:
     return saved(lines.groupBy(key, by).count().groupBy(key).count().filter(F.col("count") >= least).select(key))
 
 
-def template_lines(
-    documents: DataFrame, min_documents: int = 10, min_words: int = 5, similarity: float = 0.8, leading: int = 3
-) -> DataFrame:
+def template_lines(documents: DataFrame, min_documents: int = 10, similarity: float = 0.8, leading: int = 3) -> DataFrame:
     """``row`` and ``line`` (its place) of the lines whose template recurs in ``documents`` (row, text).
 
-    ``row`` is the same for equal texts and for them alone, so copies of a text count once. Lines of
-    fewer than ``min_words`` words have no template. At least ``similarity`` of a template's words are
-    fixed. It recurs if ``min_documents`` different documents have it. Documents that consist of such
-    lines for more than half are near copies: those whose longest one opens alike count once too.
+    ``row`` is the same for equal texts and for them alone, so copies of a text count once. Every line
+    with a word can have a template. At least ``similarity`` of a template's words are fixed, which by
+    default means all words of a line of fewer than five. It recurs if ``min_documents`` different
+    documents have it. Documents that consist of such lines for more than half are near copies: those
+    whose longest one opens alike count once too.
     """
-    placed = _lines(documents).filter(F.size("words") >= min_words).withColumn("opening", _opening(leading))
+    placed = _lines(documents).filter(F.size("words") > 0).withColumn("opening", _opening(leading))
     placed = placed.withColumn("leaf", F.xxhash64(F.size("words"), "opening"))
     reached = _in_enough(placed, "leaf", "row", min_documents)
     common = saved(may_match(placed, "leaf", reached).filter("maybe").drop("maybe").join(reached, "leaf").dropDuplicates(["row", "line"]))
