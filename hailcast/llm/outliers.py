@@ -3,7 +3,8 @@
 Every document becomes a vector of transformed style statistics. For each language and
 source, the minimum-covariance-determinant method looks for the centre and covariance of
 the most concentrated part of its vectors, so that the outliers sought can't distort them;
-documents at a large Mahalanobis distance are rejected.
+documents at a large Mahalanobis distance are rejected. Estimates of small groups lean on those of
+their language, and these on the corpus.
 
 The estimates use all documents. Each concentration step is one distributed aggregation of
 sums and products, combined before the shuffle, so a source of any size costs no large task.
@@ -17,7 +18,7 @@ from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailcast.llm.statistics import style_vector, text_statistics
@@ -47,50 +48,73 @@ def _distance() -> Column:
     return reduce(add, [(1 if i == j else 2) * F.col("precision")[k] * off[i] * off[j] for k, (i, j) in enumerate(PAIRS)])
 
 
-def _families(vectors: DataFrame, min_group: int) -> DataFrame:
-    """The group whose estimates judge each language and source.
-
-    A source with too few documents in a language is judged with the rest of the language,
-    and a rare language with the whole corpus.
-    """
+def _families(vectors: DataFrame) -> DataFrame:
+    """The groups that each language and source belongs to: the corpus, its language and itself, with their ``level``."""
     sizes = vectors.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    of_lang = F.sum("n").over(Window.partitionBy("lang"))
-    return sizes.withColumn("n_lang", of_lang).select(
-        "lang", "source",
-        F.when(F.col("n") >= min_group, F.struct("lang", "source"))
-        .when(F.col("n_lang") >= min_group, F.struct("lang", F.lit("").alias("source")))
-        .otherwise(F.struct(F.lit("").alias("lang"), F.lit("").alias("source"))).cast("string").alias("family"),
-    )
+    families = F.array(F.array().cast("array<string>"), F.array("lang"), F.array("lang", "source"))
+    return sizes.select("lang", "source", "n", F.posexplode(families).alias("level", "family"))
+
+
+def _precision(covariance: np.ndarray) -> list[float]:
+    """Upper half of the inverse of the matrix with the upper half ``covariance``."""
+    whole = np.zeros((len(NAMES), len(NAMES)))
+    for (i, j), value in zip(PAIRS, covariance):
+        whole[i, j] = whole[j, i] = value
+    inverse = np.linalg.inv(whole)
+    return [float(inverse[i, j]) for i, j in PAIRS]
 
 
 def _invert(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Centre and precision matrix (upper half) of each family from its means and mean products."""
-    least = np.diag(np.square(list(LEAST_SPREAD.values())))
+    """Centre, covariance and precision (upper halves) of each family from its means and mean products."""
+    least = np.array([LEAST_SPREAD[NAMES[i]] ** 2 if i == j else 0.0 for i, j in PAIRS])
     for frame in frames:
         rows = []
         for family, means, products in zip(frame.family, frame.means, frame.products):
-            centre, second = np.array(means, float), np.zeros((len(NAMES), len(NAMES)))
-            for (i, j), value in zip(PAIRS, products):
-                second[i, j] = second[j, i] = value
-            inverse = np.linalg.inv(second - np.outer(centre, centre) + least)
-            rows.append((family, centre.tolist(), [float(inverse[i, j]) for i, j in PAIRS]))
-        yield pd.DataFrame(rows, columns=["family", "centre", "precision"])
+            centre = np.array(means, float)
+            covariance = np.array(products, float) - [centre[i] * centre[j] for i, j in PAIRS] + least
+            rows.append((list(family), centre.tolist(), covariance.tolist(), _precision(covariance)))
+        yield pd.DataFrame(rows, columns=["family", "centre", "covariance", "precision"])
+
+
+def _blend(levels: DataFrame, own_weight: int) -> DataFrame:
+    """Centre and precision per language and source, from its estimates and those of the groups around it.
+
+    From the corpus down, each group's own estimates weigh as much as its number of documents, and
+    those around it as much as ``own_weight`` documents.
+    """
+
+    def blend(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for lang, source, *estimates in zip(frame.lang, frame.source, frame.sizes, frame.centres, frame.covariances):
+                centre, covariance = estimates[1][0], estimates[2][0]
+                for n, own_centre, own_covariance in list(zip(*estimates))[1:]:
+                    own = n / (n + own_weight)
+                    centre = own * own_centre + (1 - own) * centre
+                    covariance = own * own_covariance + (1 - own) * covariance
+                rows.append((lang, source, centre.tolist(), _precision(covariance)))
+            yield pd.DataFrame(rows, columns=["lang", "source", "centre", "precision"])
+
+    ordered = levels.groupBy("lang", "source").agg(F.sort_array(F.collect_list(F.struct("level", "size", "centre", "covariance"))).alias("all"))
+    columns = ordered.select("lang", "source", F.col("all.size").alias("sizes"), F.col("all.centre").alias("centres"), F.col("all.covariance").alias("covariances"))
+    return columns.mapInPandas(blend, "lang string, source string, centre array<double>, precision array<double>")
 
 
-def _estimates(vectors: DataFrame, families: DataFrame, coverage: float, steps: int) -> DataFrame:
+def _estimates(vectors: DataFrame, families: DataFrame, coverage: float, steps: int, own_weight: int) -> DataFrame:
     """Centre and precision per language and source after ``steps`` concentration steps."""
-    schema = "family string, centre array<double>, precision array<double>"
-    grouped = vectors.join(families, ["lang", "source"])
+    schema = "family array<string>, centre array<double>, covariance array<double>, precision array<double>"
+    grouped = vectors.join(families.select("lang", "source", "family"), ["lang", "source"])
 
-    def spread(part: Column, name: str) -> Column:
-        return F.pow((part[2] - part[0]) / 1.349, 2) + LEAST_SPREAD[name] ** 2
+    def spread(name: str) -> Column:
+        return F.pow((F.col(name)[2] - F.col(name)[0]) / 1.349, 2) + LEAST_SPREAD[name] ** 2
 
     # Rounded values keep exact percentiles to a few hundred counters a group.
     quartiles = [F.percentile(F.round(name, 2), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(name) for name in NAMES]
     current = saved(grouped.groupBy("family").agg(*quartiles).select(
         "family",
         F.array(*(F.col(name)[1] for name in NAMES)).alias("centre"),
-        F.array(*(1 / spread(F.col(NAMES[i]), NAMES[i]) if i == j else F.lit(0.0) for i, j in PAIRS)).alias("precision"),
+        F.array(*(spread(NAMES[i]) if i == j else F.lit(0.0) for i, j in PAIRS)).alias("covariance"),
+        F.array(*(1 / spread(NAMES[i]) if i == j else F.lit(0.0) for i, j in PAIRS)).alias("precision"),
     ))
     for _ in range(steps):
         measured = grouped.join(current, "family").withColumn("step", F.round(100 * F.log1p(_distance())))
@@ -100,23 +124,25 @@ def _estimates(vectors: DataFrame, families: DataFrame, coverage: float, steps:
             F.array(*(F.avg(F.col(NAMES[i]) * F.col(NAMES[j])) for i, j in PAIRS)).alias("products"),
         )
         current = saved(moments.mapInPandas(_invert, schema))
-    return saved(families.join(current, "family").drop("family"))
+    sizes = families.groupBy("family").agg(F.sum("n").alias("size"))
+    return saved(_blend(families.join(sizes, "family").join(current, "family"), own_weight))
 
 
 def robust_outliers(
-    documents: DataFrame, cutoff: float = CUTOFF, coverage: float = 0.75, steps: int = 4, min_group: int = 500
+    documents: DataFrame, cutoff: float = CUTOFF, coverage: float = 0.75, steps: int = 4, own_weight: int = 200
 ) -> DataFrame:
     """Judge every document by base rules and by its distance from its language and source.
 
     Returns ``doc_id``, the text counts, ``base_failed``, ``distance`` (squared) and ``kept``.
     Each row is judged by itself, so repeated rows get equal verdicts. A null text counts as
     empty and fails the base rules; null languages and sources each form a group of their own.
-    Corpora of fewer than ``min_group`` documents are still judged, as one group.
+    The fewer documents a language and source has, against ``own_weight``, the more the rest of its
+    language and of the corpus count in its estimates.
     """
     named = documents.select("doc_id", "text", *(F.coalesce(F.col(c).cast("string"), F.lit("\0")).alias(c) for c in ("lang", "source")))
     counts = saved(text_statistics(named, ["doc_id", "lang", "source"]).withColumns(style_vector()))
     vectors = counts.select("lang", "source", *NAMES)
-    estimates = _estimates(vectors, saved(_families(vectors, min_group)), coverage, steps)
+    estimates = _estimates(vectors, saved(_families(vectors)), coverage, steps, own_weight)
     judged = counts.join(estimates, ["lang", "source"]).withColumn("distance", _distance())
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
