@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailcast.llm.tables import saved
+from hailcast.llm.tables import may_match, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 SHARD_DOCUMENTS = 2000
@@ -74,14 +74,30 @@ def _overlap(start: Column, end: Column) -> Column:
     return F.greatest(F.lit(0), F.least(F.col("at") + F.col("size"), end) - F.greatest(F.col("at"), start))
 
 
+def _row() -> Column:
+    """The same number for rows of equal id, source and text alone, nulls told apart."""
+    return F.xxhash64(*(part for c in ("doc_id", "source", "text") for part in (F.col(c), F.col(c).isNull())))
+
+
+def _draw(seed: int) -> Column:
+    """A number drawn for the row's id, or for the whole row if it has none."""
+    return F.when(F.col("doc_id").isNull(), F.xxhash64("row", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
+
+
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), repeats: int = 3, block: int = 1024, seed: int = 11) -> DataFrame:
     """How many words the mixture takes of every document: ``doc_id, size, source_size, target, taken``.
 
     A document's size is its number of words; null texts have none. Blocks have ``block`` words,
     or fewer in a small corpus, so that a millionth of it still counts. No document is taken more
-    than ``repeats`` times. The result depends on ids, sources, sizes and ``seed`` alone.
+    than ``repeats`` times. The result depends on ids, sources, sizes and ``seed`` alone, and on texts
+    where ids are missing or repeated.
     """
-    sizes = saved(documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
+    return _taken(documents, weights, repeats, block, seed).drop("row")
+
+
+def _taken(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), repeats: int = 3, block: int = 1024, seed: int = 11) -> DataFrame:
+    """As ``mix_sources``, with each document's ``row``."""
+    sizes = saved(documents.select(_row().alias("row"), "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     targets = source_targets(sizes, weights, repeats)
     everything = Window.partitionBy()
     length = F.greatest(F.lit(1), F.least(F.lit(block), F.floor(F.sum("source_size").over(everything) / 1_000_000))).cast("long")
@@ -89,7 +105,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), repe
     sources = saved(apportion(targets.withColumn("block", length).withColumn("blocks", blocks), ["source"], [], "target", "blocks"))
 
     named = sources.select(F.col("source").alias("of"), "source_size", "target", "documents", "block", F.col("quota").alias("source_quota"))
-    shard = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.ceil(F.col("documents") / SHARD_DOCUMENTS))
+    shard = F.pmod(_draw(seed), F.ceil(F.col("documents") / SHARD_DOCUMENTS))
     placed = sizes.join(named, F.col("source").eqNullSafe(F.col("of"))).withColumn("shard", shard)
     cells = placed.groupBy("source", "shard").agg(F.sum("size").alias("words"), F.first("source_quota").alias("source_quota"))
     quotas = saved(apportion(cells, ["source", "shard"], ["source"], "words", "source_quota")).select(
@@ -97,7 +113,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), repe
     )
     joined = placed.join(quotas, F.col("source").eqNullSafe(F.col("in")) & (F.col("shard") == F.col("part")))
 
-    listed = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
+    listed = Window.partitionBy("source", "shard").orderBy(_draw(seed + 1), "doc_id", "size", "row")
     at = F.coalesce(F.sum("size").over(listed.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     wanted = F.least(F.col("quota") * F.col("block"), repeats * F.col("words"))
     first = F.pmod(F.xxhash64("source", "shard", F.lit(seed)), F.greatest(F.lit(1), F.ceil(F.col("words") / F.col("block")))) * F.col("block")
@@ -107,10 +123,19 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), repe
     )
     last = F.col("first") + F.col("rest")
     taken = F.col("rounds") * F.col("size") + _overlap(F.col("first"), F.least(last, F.col("words"))) + _overlap(F.lit(0), last - F.col("words"))
-    return laid.select("doc_id", "size", "source_size", "target", F.coalesce(taken, F.lit(0)).cast("long").alias("taken"))
+    return laid.select("row", "doc_id", "size", "source_size", "target", F.coalesce(taken, F.lit(0)).cast("long").alias("taken"))
 
 
 def mixed_documents(documents: DataFrame, **options: object) -> DataFrame:
-    """The documents that the mixture takes words of, with ``taken_words``; rows of one id share their figure."""
-    taken = mix_sources(documents, **options).filter("taken > 0").groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("taken").alias("taken_words"))
-    return documents.drop("taken_words").join(taken, F.col("doc_id") == F.col("mixed_id")).drop("mixed_id")
+    """The documents that the mixture takes words of, with ``taken_words``, each row with its own figure.
+
+    Rows of equal id, source and text are interchangeable, so their figures are dealt out among them.
+    """
+    taken = saved(_taken(documents, **options).groupBy("row").agg(F.sort_array(F.collect_list("taken"), False).alias("figures")).filter("figures[0] > 0"))
+    own = [F.col(f"`{c}`") for c in documents.columns if c != "taken_words"]
+    rows = documents.select(F.struct(*own).alias("document"), _row().alias("row"))
+    single = rows.join(taken.filter("size(figures) = 1"), "row").select("document.*", F.col("figures")[0].alias("taken_words"))
+    several = taken.filter("size(figures) > 1")
+    number = F.row_number().over(Window.partitionBy("row").orderBy("row"))
+    repeated = may_match(rows, "row", several).filter("maybe").join(several, "row").withColumn("number", number)
+    return single.union(repeated.select("document.*", F.get("figures", F.col("number") - 1).alias("taken_words")).filter("taken_words > 0"))
