@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailcast.llm import captures, contamination, mixing, outliers, ranking, repeats, simhash, templates, token_counts
+from hailcast.llm import captures, contamination, hard_negatives, mixing, neighbours, outliers, periodic_runs, ranking, repeats, simhash, templates, token_counts
 from hailcast.llm.tables import read_table
 from hailcast.session import shared_work_dir
 
@@ -87,3 +87,25 @@ def template_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without template lines, with the number of lines it had and lost."""
     found = templates.drop_template_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("document.doc_id", "n_lines", "n_dropped", "document.text")
+
+
+def hard_negative_pairs(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector."""
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def nearest_neighbours_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all vectors."""
+    return neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """Each document's periodic runs, counted and listed as a digest, the strongest one, and a digest of the text left."""
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    best = [F.col(f"strongest.{c}").alias(c) for c in ("start", "length", "period")]
+    return periodic_runs.collapse_runs(documents).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), *best,
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
