@@ -6,63 +6,67 @@ import pytest
 from pyspark.sql import functions as F
 
 from hailcast import jobs
-from hailcast.operators import conform
-from hailcast.operators.demand import hourly_demand
+from hailcast.operators.demand import HOURLY_DEMAND_SQL, hourly_demand
+from hailcast.plans import changes
+from hailcast.plans.changes import people
 from hailcast.plans.etl import seed_warehouse, table_paths
 from hailcast.session import shared_work_dir
-from hailcast.sources import exports
-from hailcast.streaming.ingest import ingest_landed, process_deliveries
+from hailcast.sources.store import read_rides_table
+from hailcast.streaming.ingest import ADDED_RIDES_SQL, PEOPLE_SQL, ingest_landed, process_deliveries
 from hailcast.streaming.rollup import run_rollup_stream
 from tests.conftest import duck, rows, sf_dir
 
 
-def _land(spark, lines, landing, deliveries):
-    for i, d in enumerate(deliveries):
+def _land(spark, lines, landing, deliveries, first=0):
+    for i, d in enumerate(deliveries, first):
         lines.where((F.col("export_file") == d["export_file"]) & (F.col("landed_at") == d["landed_at"])) \
             .coalesce(1).write.mode("overwrite").parquet(f"{landing}/delivery-{i:06d}")
 
 
-def test_incremental_ingest_equals_rollup_of_first_landed_rides(spark):
-    d = sf_dir("sf0.001")
-    warehouse = shared_work_dir(spark, "test-ingest")
+def _seeded(spark, d, name):
+    warehouse = shared_work_dir(spark, name)
     seed_warehouse(spark, warehouse, jobs.read_rides(spark, d), jobs.read_drivers(spark, d), jobs.read_riders(spark, d))
-    paths = table_paths(warehouse)
-    before = spark.read.parquet(paths["hourly_demand"]).select("day").distinct().count()
+    return warehouse
+
+
+def _assert_ingested(spark, d, warehouse, rollup):
+    con = duck(d)
+    con.execute(f"CREATE TABLE added AS {ADDED_RIDES_SQL}")
+    con.execute("CREATE VIEW all_rides AS SELECT * FROM rides UNION ALL BY NAME SELECT * EXCLUDE (export_file, landed_at, line_no) FROM added")
+    assert rows(read_rides_table(spark, table_paths(warehouse)["rides"]).collect()) == rows(con.execute("SELECT * FROM all_rides").fetchall())
+    assert rows(rollup.collect()) == rows(con.execute(HOURLY_DEMAND_SQL.replace("rides", "all_rides")).fetchall())
+    assert rows(people(spark, warehouse).collect()) == rows(con.execute(PEOPLE_SQL).fetchall())
+
+
+@pytest.mark.parametrize("backwards, files_per_batch", [(False, 3), (True, 4), (True, None)])
+def test_ingest_does_not_depend_on_order_or_batches(spark, backwards, files_per_batch):
+    d = sf_dir("sf0.001")
+    warehouse, landing = _seeded(spark, d, "test-ingest"), shared_work_dir(spark, "test-landing")
     lines = jobs.read_export_lines(spark, d)
     deliveries = lines.select("export_file", "landed_at").distinct().orderBy("landed_at", "export_file").collect()
-    landing = shared_work_dir(spark, "test-landing")
+    deliveries = deliveries[::-1] if backwards else deliveries
     half = len(deliveries) // 2
     _land(spark, lines, landing, deliveries[:half])
-    ingest_landed(spark, landing + "/*", warehouse, files_per_batch=2)
-    for i, dl in enumerate(deliveries[half:]):
-        lines.where((F.col("export_file") == dl["export_file"]) & (F.col("landed_at") == dl["landed_at"])) \
-            .coalesce(1).write.mode("overwrite").parquet(f"{landing}/delivery-{half + i:06d}")
-    result = ingest_landed(spark, landing + "/*", warehouse, files_per_batch=3)
-    again = ingest_landed(spark, landing + "/*", warehouse)
-    sql = f"""
-    WITH records AS ({exports.CSV_SCAN_SQL}), conformed AS ({conform.CONFORM_RIDES_SQL}),
-    bad AS (SELECT DISTINCT export_file, landed_at, line_no FROM (
-        SELECT * FROM ({conform.CONSTRAINT_VIOLATIONS_SQL.replace("GROUP BY id HAVING", "GROUP BY id, export_file, landed_at HAVING")
-                        .replace("SELECT id FROM (SELECT DISTINCT id,", "SELECT id, export_file, landed_at FROM (SELECT DISTINCT id, export_file, landed_at,")
-                        .replace("CASE WHEN id IN (SELECT id FROM dup)", "CASE WHEN EXISTS (SELECT 1 FROM dup WHERE dup.id = t.id AND dup.export_file = t.export_file AND dup.landed_at = t.landed_at)")}))),
-    ok AS (SELECT c.* FROM conformed c ANTI JOIN bad USING (export_file, landed_at, line_no)),
-    pick AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY landed_at, export_file, line_no) rn FROM ok) WHERE rn = 1),
-    allr AS (SELECT city, request_ts, ride_status, surge_multiplier, final_fare FROM rides
-             UNION ALL SELECT city, request_ts, ride_status, surge_multiplier, final_fare FROM pick
-             WHERE ride_id NOT IN (SELECT ride_id FROM rides))
-    SELECT city, date_trunc('hour', request_ts), count(*),
-           count(*) FILTER (WHERE ride_status = 'completed'),
-           sum(surge_multiplier)::DOUBLE / count(surge_multiplier),
-           CAST(sum(final_fare) FILTER (WHERE ride_status = 'completed') AS DECIMAL(18,2))
-    FROM allr GROUP BY 1, 2
-    """
-    expected = rows(duck(d).execute(sql).fetchall())
-    assert rows(result.collect()) == expected
-    assert rows(again.collect()) == expected
-    ridden = spark.read.parquet(paths["rides"]).select("driver_id").where("driver_id IS NOT NULL").distinct()
-    landed = ridden.join(jobs.read_rides(spark, d).select("driver_id"), "driver_id", "left_anti")
-    assert landed.join(spark.read.parquet(paths["drivers"]), "driver_id", "left_anti").count() == 0
-    assert before
+    ingest_landed(spark, landing + "/*", warehouse, files_per_batch=files_per_batch)
+    _land(spark, lines, landing, deliveries[half:], half)
+    _assert_ingested(spark, d, warehouse, ingest_landed(spark, landing + "/*", warehouse, files_per_batch=files_per_batch))
+    _assert_ingested(spark, d, warehouse, ingest_landed(spark, landing + "/*", warehouse))
+
+
+@pytest.mark.parametrize("step", ["_update_people", "write_rollup"])
+def test_ingest_resumes_after_a_stop(spark, monkeypatch, step):
+    d = sf_dir("sf0.001")
+    warehouse, landing = _seeded(spark, d, "test-stop"), shared_work_dir(spark, "test-stop-landing")
+    _land(spark, jobs.read_export_lines(spark, d), landing, jobs.read_export_lines(spark, d).select("export_file", "landed_at").distinct().collect())
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(changes, step, stop)
+        with pytest.raises(Exception, match="stopped for the test"):
+            ingest_landed(spark, landing + "/*", warehouse)
+    _assert_ingested(spark, d, warehouse, ingest_landed(spark, landing + "/*", warehouse))
 
 
 def test_rollup_stream_equals_batch_rollup(spark):
