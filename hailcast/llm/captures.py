@@ -50,15 +50,20 @@ def url_key(url: str) -> str:
 
 
 def format_record(page: str, url: str, payload: bytes, digest: str, refers_to: str | None, date: str) -> bytes:
-    """One WARC record. A revisit holds the response's headers and refers to the record with the payload."""
-    revisit = refers_to is not None
+    """One WARC record. A revisit holds the response's headers and refers to the record with the payload.
+
+    URLs stand as they are; only one with line breaks or other invisible characters is escaped, and marked so.
+    """
+    revisit, escaped = refers_to is not None, not url.isprintable()
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block += b"" if revisit else payload
     headers = [
         "WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:page:{quote(page, safe='')}>",
-        f"WARC-Target-URI: {quote(url, safe=':/?#[]@!$&()*+,;=%~')}", f"WARC-Date: {date}", f"WARC-Payload-Digest: sha256:{digest}",
+        f"WARC-Target-URI: {quote(url) if escaped else url}", f"WARC-Date: {date}", f"WARC-Payload-Digest: sha256:{digest}",
         "Content-Type: application/http;msgtype=response", f"Content-Length: {len(block)}",
     ]
+    if escaped:
+        headers.append("X-Target-URI-Escaped: yes")
     if revisit:
         headers += [
             "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
@@ -75,7 +80,7 @@ def parse_record(record: bytes) -> dict:
     revisit = fields["WARC-Type"] == "revisit"
     name = lambda field: unquote(fields[field][len("<urn:page:"):-1])
     return {
-        "page": name("WARC-Record-ID"), "url": unquote(fields["WARC-Target-URI"]), "record_type": fields["WARC-Type"],
+        "page": name("WARC-Record-ID"), "url": unquote(fields["WARC-Target-URI"]) if "X-Target-URI-Escaped" in fields else fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
         "refers_to": name("WARC-Refers-To") if revisit else None,
         "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]) if revisit else len(payload),
         "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:") if revisit else hashlib.sha256(payload).hexdigest(),

@@ -37,7 +37,7 @@ def web_captures_job(spark: SparkSession, data_dir: str) -> DataFrame:
     index = captures.build_index(captures.write_captures(pages, folder), folder)
     kind = pages.schema["page_id"].dataType
     return captures.read_captures(pages, index).select(
-        F.col("page").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to")
+        F.col("page").try_cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").try_cast(kind).alias("refers_to")
     )
 
 

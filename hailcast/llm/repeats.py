@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,6 +87,8 @@ WORDS = Unit(bytes.split, lambda words: np.fromiter(map(xxhash.xxh3_64_intdigest
 
 #: Different stretches around one anchor that a task compares by itself.
 CROWD = 2000
+#: Rows of one number each that are few enough to broadcast.
+SMALL = 1_000_000
 
 _SPAN = T.StructType([T.StructField("first", T.LongType()), T.StructField("last", T.LongType())])
 _MORE = T.StructField("more", T.ArrayType(T.LongType()))
@@ -219,8 +221,21 @@ def _compare_apart(crowds: DataFrame, unit: Unit, length: int, earlier: bool) ->
     windows = saved(chosen.mapInArrow(list_windows, schema))
     totals = saved(windows.groupBy("window").agg(F.sum("n").alias("total"), F.min("doc_id").alias("least")))
     repeated = ~F.col("doc_id").eqNullSafe(F.col("least")) if earlier else F.col("total") > 1
-    found = windows.join(totals, "window").filter(repeated).select("row", "at", F.explode("places").alias("place"))
-    return found.select("row", (F.col("place") + F.col("at")).alias("first"), (F.col("place") + F.col("at")).alias("last"))
+    # Neighbouring windows become one run before the stretch's places are listed. A stretch has ``length`` windows at most.
+    stretch = [F.col("row"), F.element_at("places", 1).alias("place")]
+    found = windows.join(totals, "window").filter(repeated).select(*stretch, "places", "at")
+    nth = F.row_number().over(Window.partitionBy("row", "place").orderBy("at"))
+    runs = found.withColumn("run", F.col("at") - nth).groupBy("row", "place", "run").agg(F.min("at").alias("a"), F.max("at").alias("b"), F.any_value("places").alias("places"))
+    return runs.select("row", "a", "b", F.explode("places").alias("start")).select("row", (F.col("start") + F.col("a")).alias("first"), (F.col("start") + F.col("b")).alias("last"))
+
+
+def _of_twins(spans: DataFrame, places: DataFrame, known: DataFrame, shared: DataFrame) -> DataFrame:
+    """``spans`` for the other rows with the id of the row that was compared, where different texts share an id or have none."""
+    same = (F.col("anchor") == F.col("a")) & (F.col("digest") == F.col("d")) & F.col("doc_id").eqNullSafe(F.col("place.doc_id")) & (F.col("row") != F.col("place.row"))
+    twins = places.join(F.broadcast(shared) if shared.count() < SMALL else shared, F.col("row") == F.col("shared_row"), "left_semi").join(known, same)
+    twins = twins.select(F.col("row").alias("twin"), F.explode(_places()).alias("start"), F.col("place.row").alias("row"), F.col("place.first").alias("low"), F.col("place.last").alias("high"))
+    moved = spans.join(twins, "row").filter("first >= low AND last <= high")
+    return moved.select(F.col("twin").alias("row"), (F.col("first") - F.col("low") + F.col("start")).alias("first"), (F.col("last") - F.col("low") + F.col("start")).alias("last"))
 
 
 def repeated_windows(read: DataFrame, unit: Unit, length: int, anchor: int, earlier: bool) -> DataFrame:
@@ -246,10 +261,16 @@ def repeated_windows(read: DataFrame, unit: Unit, length: int, anchor: int, earl
     wanted = saved(edges.groupBy("row").agg(F.collect_list("stretch").alias("wanted")))
     texts = may_match(read.select("row", "text"), "row", wanted).filter("maybe").join(wanted, "row").dropDuplicates(["row"])
     contents = stored(_cut_out(texts, unit, length).select("stretch.*", "content"))
-    spans = (
-        whole.union(_compare(contents.filter(F.col("crowd") <= CROWD), unit, length, earlier))
-        .union(_compare_apart(contents.filter(F.col("crowd") > CROWD), unit, length, earlier))
+    compared = _compare(contents.filter(F.col("crowd") <= CROWD), unit, length, earlier).union(
+        _compare_apart(contents.filter(F.col("crowd") > CROWD), unit, length, earlier)
     )
+    spans = whole.union(compared)
+    if earlier:
+        texts_of = read.groupBy("doc_id").agg(F.min("row").alias("one"), F.max("row").alias("other")).filter("one != other").select(F.col("doc_id").alias("id"))
+        shared = saved(read.select("doc_id", "row").join(texts_of, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select(F.col("row").alias("shared_row")).distinct())
+        if not shared.isEmpty():
+            compared = saved(compared)
+            spans = whole.union(compared).union(_of_twins(compared, places, known, shared))
     return saved(spans.groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("spans")))
 
 

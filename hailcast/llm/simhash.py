@@ -149,15 +149,17 @@ def close_pairs(nodes: DataFrame, distance: int, bucket: int = BUCKET) -> DataFr
 def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2, seed: int = 42) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that links of close fingerprints reach.
 
-    Documents with equal fingerprints are one node of the graph. Rows that repeat an id are kept;
-    rows without an id belong to the component of their fingerprint.
+    Documents with equal fingerprints are one node of the graph. Rows that repeat an id are kept. Rows
+    without an id link others too; a component without any id is named null.
     """
     hashed = saved(fingerprints(documents, shingle, seed))
-    nodes = saved(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    linked = connected_components(close_pairs(nodes.filter("node IS NOT NULL"), distance)).withColumnRenamed("node", "member")
-    named = saved(nodes.join(linked, F.col("node") == F.col("member"), "left").select(
-        F.col("fingerprint").alias("print"), F.coalesce("component", "node").alias("component_id")
+    nodes = saved(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
+    linked = connected_components(close_pairs(nodes.select(F.col("fingerprint").alias("node"), "fingerprint"), distance))
+    members = saved(nodes.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
+        F.col("fingerprint").alias("print"), "least", F.coalesce("component", "fingerprint").alias("component")
     ))
+    names = members.groupBy("component").agg(F.min("least").alias("component_id"))
+    named = saved(members.join(names, "component").select("print", "component_id"))
     return hashed.join(named, F.col("fingerprint") == F.col("print")).select("doc_id", "fingerprint", "component_id")
 
 

@@ -49,8 +49,8 @@ def template_lines(documents: DataFrame, min_documents: int = 10, similarity: fl
     ``row`` is the same for equal texts and for them alone, so copies of a text count once. Every line
     with a word can have a template. At least ``similarity`` of a template's words are fixed, which by
     default means all words of a line of fewer than five. It recurs if ``min_documents`` different
-    documents have it. Documents that consist of such lines for more than half are near copies: those
-    whose longest one opens alike count once too.
+    documents have it. Documents that consist of such lines for eight ninths or more are near copies, as
+    two of them share 0.8 of their text: those whose longest one opens alike count once too.
     """
     placed = _lines(documents).filter(F.size("words") > 0).withColumn("opening", _opening(leading))
     placed = placed.withColumn("leaf", F.xxhash64(F.size("words"), "opening"))
@@ -70,7 +70,7 @@ def template_lines(documents: DataFrame, min_documents: int = 10, similarity: fl
     copies = (
         shared.join(common.select("row", "line", "opening", "chars", "whole"), ["row", "line"]).groupBy("row", "whole")
         .agg(F.sum("chars").alias("covered"), F.max(F.struct("chars", "opening")).alias("longest"))
-        .filter(2 * F.col("covered") > F.col("whole")).select("row", F.col("longest.opening").alias("copied"))
+        .filter(9 * F.col("covered") >= 8 * F.col("whole")).select("row", F.col("longest.opening").alias("copied"))
     )
     counted = shared.join(copies, "row", "left").withColumn("document", F.coalesce("copied", "row"))
     return shared.join(_in_enough(counted, "template", "document", min_documents), "template").select("row", "line")
