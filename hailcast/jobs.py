@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailcast.operators import demand, driver_charts, drivers, retention, revenue, surge, utilisation
+from hailcast.operators import balance, demand, driver_charts, drivers, lost_demand, reconciliation, retention, revenue, surge, utilisation
 from hailcast.operators import conform as _conform
 from hailcast.operators import dimensions as _dims
 from hailcast.operators import features as _features
@@ -144,6 +144,18 @@ def rider_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.rider_retention(read_riders(spark, data_dir), read_rides(spark, data_dir))
 
 
+def supply_demand_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balance.supply_demand_balance(read_drivers(spark, data_dir), read_driver_shifts(spark, data_dir), read_rides(spark, data_dir))
+
+
+def lost_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lost_demand.lost_demand(read_rides(spark, data_dir))
+
+
+def delivery_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconciliation.delivery_reconciliation(read_export_lines(spark, data_dir), read_rides(spark, data_dir))
+
+
 # --- dimensions, exports, features ---------------------------------------------------------
 
 

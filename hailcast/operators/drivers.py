@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from hailcast.functions.columns import city_filter, is_completed, pct, rounded_pct, wants_all_cities
 from hailcast.operators.quantiles import exact_quantiles
+from hailcast.session import checkpoint_dir
 
 
 def driver_ride_stats(rides: DataFrame) -> DataFrame:
@@ -93,10 +94,13 @@ def driver_rating_histogram(drivers: DataFrame, rides: DataFrame, bins: int = 8)
     exact decimal arithmetic so a value on an edge falls in the upper bin.
     """
     spark = drivers.sparkSession
+    checkpoint_dir(spark)
+    # Stored once, a row per driver, so that rides are read a single time.
     values = (
         driver_performance_all(drivers, rides)
         .select(F.col("avg_rating").cast(T.DecimalType(10, 2)).alias("v"))
         .where(F.col("v").isNotNull())
+        .checkpoint()
     )
     bounds = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count("v").alias("n")).collect()[0]
     schema = "bin int, lo double, hi double, drivers bigint"
@@ -137,7 +141,8 @@ def _earnings(drivers: DataFrame, rides: DataFrame) -> DataFrame:
 def driver_earnings_spread(drivers: DataFrame, rides: DataFrame) -> DataFrame:
     """Box-plot figures of driver earnings: exact quartiles, 1.5 IQR whiskers, outlier count."""
     spark = drivers.sparkSession
-    values = _earnings(drivers, rides)
+    checkpoint_dir(spark)
+    values = _earnings(drivers, rides).checkpoint()
     head = values.agg(F.count("v").alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx")).collect()[0]
     n = int(head["n"])
     schema = ("n bigint, min double, q1 double, median double, q3 double, max double, "

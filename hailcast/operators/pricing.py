@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hailcast.functions.columns import weekday_monday0
+from hailcast.session import checkpoint_dir
 
 # Demand multipliers: weekend 20-23h 2.0, 11-14h 1.4, else 0.7;
 # weekday 8-10h and 18-21h 2.2, 0-5h 0.2, else 1.0 (inclusive whole hours, Monday 0).
@@ -113,6 +114,9 @@ def expected_vs_actual_demand(hourly: DataFrame, cities: DataFrame, n_rides: int
     fixed; each of its rows expands into the hours of the span, then the rollup is
     joined on (city, hour).
     """
+    checkpoint_dir(hourly.sparkSession)
+    # Stored once: the span, the totals and the join below all come from these rows.
+    hourly = hourly.select("city", "hour_bucket", "ride_requests").checkpoint()
     if n_rides is None:
         n_rides = rides.count() if rides is not None else hourly.agg(F.sum("ride_requests")).collect()[0][0]
     span = hourly.agg(F.min("hour_bucket").alias("first"), F.max("hour_bucket").alias("last")).collect()[0]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hailcast.operators.features import demand_series, feature_frame
 from hailcast.plans.etl import table_paths
@@ -25,6 +26,8 @@ def daily_ingest_and_retrain(spark: SparkSession, landing: str, warehouse: str,
     rollup = read_rollup(spark, table_paths(warehouse)["hourly_demand"])
     run = train_cities(feature_frame(demand_series(rollup, ordered=False)), settings)
     base = warehouse.rstrip("/")
-    log_training_run(run, f"{base}/model_runs")
+    # The same hours give the same key, so a run repeated after a stop is logged once.
+    hours = rollup.agg(F.count("*"), F.bit_xor(F.xxhash64(*rollup.columns))).first()
+    log_training_run(run, f"{base}/model_runs", run_key=f"{hours[0]}-{hours[1] or 0:x}")
     save_models(run, f"{base}/models")
     return training_summary(run)

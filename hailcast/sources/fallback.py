@@ -14,11 +14,29 @@ from hailcast.sources.store import path_exists, read_rides_table
 log = logging.getLogger(__name__)
 
 
+#: Java errors that mean a store isn't there. Others, such as a refused permission, are faults to report.
+UNREACHABLE = (
+    "java.net.ConnectException", "java.net.NoRouteToHostException", "java.net.SocketTimeoutException", "java.net.UnknownHostException",
+    "org.apache.hadoop.fs.UnsupportedFileSystemException",
+)
+
+
+def _causes(error) -> list[str]:
+    """Class names of a Java error and what caused it."""
+    names = []
+    while error is not None:
+        names.append(error.getClass().getName())
+        error = error.getCause()
+    return names
+
+
 def reachable(spark: SparkSession, path: str | None) -> bool:
     """Whether ``path`` is there, empty or not; a store that doesn't answer isn't."""
     try:
         return bool(path) and path_exists(spark, path)
     except Py4JJavaError as error:
+        if not set(_causes(error.java_exception)) & set(UNREACHABLE):
+            raise
         log.warning("%s can't be reached: %s", path, error.java_exception)
         return False
 

@@ -1,6 +1,10 @@
+import bisect
 import os
 import tempfile
+from collections import Counter
 
+import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from hailcast import jobs
@@ -21,7 +25,7 @@ def test_csv_round_trip_is_exact(spark):
 
 def test_csv_keeps_any_text(spark):
     # Made-up payment types with everything that CSV treats specially.
-    texts = [" Lead", "UPI ", "a\nb", 'say "hi", you', "", None, "x" * 100_000]
+    texts = [" Lead", "UPI ", "a\nb", 'say "hi", you', "", None, "a\x00b", "\x00", "x" * 100_000]
     rides = jobs.read_rides(spark, sf_dir("sf0.001")).orderBy("ride_id").limit(len(texts))
     first = rides.agg(F.min("ride_id")).first()[0]
     named = {r.ride_id: texts[i] for i, r in enumerate(rides.select("ride_id").collect())}
@@ -75,8 +79,29 @@ def test_jdbc_ranges_cover_every_row(spark):
     rides = rides.withColumn("vehicle_type", F.when(F.col("ride_id") % 7 == 0, F.repeat("vehicle_type", F.lit(200))).otherwise(F.col("vehicle_type")))
     jdbc.write_rides_jdbc(rides, "RIDES", url=url, driver=driver)
     back = jdbc.jdbc_scan(spark, "RIDES", url=url, driver=driver, num_partitions=5)
-    assert back.rdd.getNumPartitions() == 5
+    assert 2 <= back.rdd.getNumPartitions() <= 5
     assert rows(back.collect()) == rows(rides.collect())
     city = rides.select("city").first()[0]
     one = jdbc.jdbc_scan(spark, "RIDES", url=url, driver=driver, city=city, push_filters=False)
     assert one.count() == rides.where(F.col("city") == city).count()
+
+
+def test_ranges_of_skewed_ids_hold_about_equal_counts():
+    ids = [*range(10_000), *(10**12 + 7 * i for i in range(5000)), 10**15]
+
+    def count_cells(low, high, width):
+        return list(Counter((i - low) // width for i in ids if low <= i <= high).items())
+
+    edges = jdbc.balanced_edges(count_cells, 0, 10**15, 8)
+    held = Counter(bisect.bisect_right(edges, i) for i in ids)
+    assert edges == sorted(set(edges)) and len(edges) <= 7 and max(held.values()) <= 2 * len(ids) / 8
+    assert jdbc.balanced_edges(count_cells, 5, 5, 8) == []
+
+
+def test_faults_of_a_reachable_store_are_raised(spark, monkeypatch):
+    def refuse(*_):
+        spark.sparkContext._jvm.java.lang.Class.forName("no.such.Class")
+
+    monkeypatch.setattr(fallback, "path_exists", refuse)
+    with pytest.raises(Py4JJavaError):
+        fallback.resolve_source(spark, "anywhere", None)

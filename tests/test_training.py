@@ -71,8 +71,11 @@ def test_run_log_appends(spark, run):
     path = shared_work_dir(spark, "test-runs") + "/runs"
     training.log_training_run(run, path)
     table = training.log_training_run(run, path)
-    counts = {r["city"]: r["count"] for r in table.groupBy("city").count().collect()}
-    assert counts == {"Velmora": 2, "Sāketpur": 2}
+    counts = lambda: {r["city"]: r["count"] for r in table.groupBy("city").count().collect()}
+    assert counts() == {"Velmora": 2, "Sāketpur": 2}
+    for _ in range(2):
+        table = training.log_training_run(run, path, run_key="monday")
+    assert counts() == {"Velmora": 3, "Sāketpur": 3}
     assert {r["n_features"] for r in table.collect()} == {19}
 
 
