@@ -85,8 +85,9 @@ class Unit:
 BYTES = Unit(bytes, symbols_of_bytes, bytes)
 WORDS = Unit(bytes.split, lambda words: np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)), b" ".join)
 
-#: Different stretches around one anchor that a task compares by itself.
-CROWD = 2000
+#: Different stretches around one anchor that a task compares by itself. Each has ``length`` windows at most,
+#: of 40 bytes in the arrays, so those of 200 bytes take 160 MB. Larger crowds are compared window by window.
+CROWD = 20_000
 #: Rows of one number each that are few enough to broadcast.
 SMALL = 1_000_000
 
