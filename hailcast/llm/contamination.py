@@ -55,6 +55,20 @@ class Passages:
         self.least = int(self.size.min()) if len(self.size) else 0
 
 
+def _pair_slots(words: np.ndarray) -> np.ndarray:
+    """A number below 2**24 for each two neighbouring words."""
+    mixed = words[:-1].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + words[1:].astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return (mixed >> np.uint64(40)).astype(np.int64)
+
+
+def _possible(words: np.ndarray, passages: Passages) -> np.ndarray:
+    """The passages' windows without those that have two neighbouring words which ``words`` has nowhere side by side."""
+    there = np.zeros(1 << 24, bool)
+    there[_pair_slots(words)] = True
+    missing = np.append(0, np.cumsum(~there[_pair_slots(passages.numbers)]))
+    return np.flatnonzero(missing[passages.at + passages.size - 1] == missing[passages.at])
+
+
 def search(words: np.ndarray, ends: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Matches of the passages' windows in ``words``: which window, where, and how far the words agree.
 
@@ -66,21 +80,23 @@ def search(words: np.ndarray, ends: np.ndarray, passages: Passages) -> tuple[np.
     suffixes = np.flatnonzero(run >= passages.least)
     if not len(suffixes) or not len(passages.at):
         return (np.zeros(0, np.int64),) * 3
+    windows = _possible(words, passages)
+    at, size, end = passages.at[windows], passages.size[windows], passages.end[windows]
     padded = np.append(words, np.zeros(passages.window, np.int32))
     depth = lambda k: np.where(run[suffixes] > k, padded[suffixes + k], 0)
     suffixes = suffixes[np.lexsort([depth(k) for k in range(passages.window - 1, -1, -1)])]
 
     def edge(after: bool) -> np.ndarray:
         """For every window, the first suffix that isn't below it, or that is above it."""
-        low, high = np.zeros(len(passages.at), np.int64), np.full(len(passages.at), len(suffixes))
+        low, high = np.zeros(len(at), np.int64), np.full(len(at), len(suffixes))
         while (open_ := low < high).any():
             middle = np.minimum((low + high) // 2, len(suffixes) - 1)
             order = np.zeros(len(low), np.int8)
             for k in range(passages.window):
                 place = suffixes[middle]
                 there = np.where(run[place] > k, padded[place + k], 0)
-                wanted = passages.numbers[np.minimum(passages.at + k, len(passages.numbers) - 1)]
-                order = np.where((order == 0) & (k < passages.size), np.sign(there - wanted), order)
+                wanted = passages.numbers[np.minimum(at + k, len(passages.numbers) - 1)]
+                order = np.where((order == 0) & (k < size), np.sign(there - wanted), order)
             right = (order <= 0) if after else (order < 0)
             low, high = np.where(open_ & right, middle + 1, low), np.where(open_ & ~right, middle, high)
         return low
@@ -89,15 +105,15 @@ def search(words: np.ndarray, ends: np.ndarray, passages: Passages) -> tuple[np.
     count = last - first
     which = np.repeat(np.arange(len(count)), count)
     place = suffixes[np.repeat(first - np.cumsum(count) + count, count) + np.arange(len(which))]
-    length = passages.size[which].copy()
+    length = size[which].copy()
     growing = np.arange(len(which))
     while len(growing):
-        mine, theirs = passages.at[which[growing]] + length[growing], place[growing] + length[growing]
-        fits = (mine < passages.end[which[growing]]) & (theirs < ends[place[growing]])
+        mine, theirs = at[which[growing]] + length[growing], place[growing] + length[growing]
+        fits = (mine < end[which[growing]]) & (theirs < ends[place[growing]])
         growing, mine, theirs = growing[fits], mine[fits], theirs[fits]
         growing = growing[passages.numbers[mine] == words[theirs]]
         length[growing] += 1
-    return which, place, length
+    return windows[which], place, length
 
 
 def _scan(documents: DataFrame, passages: Passages) -> DataFrame:

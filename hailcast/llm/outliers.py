@@ -12,7 +12,8 @@ sums and products, combined before the shuffle, so a source of any size costs no
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import reduce
 from operator import add
 
@@ -37,6 +38,10 @@ PAIRS = [(i, j) for i in range(len(NAMES)) for j in range(i, len(NAMES))]
 CUTOFF = 33.72
 
 
+#: Groups whose estimates, of 800 bytes each, are broadcast together; above it they are joined by a shuffle.
+BROADCAST_GROUPS = 20_000
+
+
 def fails_base_rules(min_words: int = 20, max_repeated_percent: int = 30) -> Column:
     """True for texts that are too short, or mostly made of repeated runs of words."""
     return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
@@ -55,6 +60,25 @@ def _families(vectors: DataFrame) -> DataFrame:
     return sizes.select("lang", "source", "n", F.posexplode(families).alias("level", "family"))
 
 
+def _share_within(distance: float, dimensions: int) -> float:
+    """Share of normal vectors up to a squared Mahalanobis distance."""
+    a, x = dimensions / 2, distance / 2
+    term = total = 1.0
+    for n in range(1, 1000):
+        term *= x / (a + n)
+        total += term
+    return total * math.exp(a * math.log(x) - x - math.lgamma(a + 1))
+
+
+def _correction(coverage: float) -> float:
+    """How much larger the covariance of all normal vectors is than that of the innermost ``coverage`` of them."""
+    low, high = 0.0, 200.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if _share_within(middle, len(NAMES)) < coverage else (low, middle)
+    return coverage / _share_within(high, len(NAMES) + 2)
+
+
 def _precision(covariance: np.ndarray) -> list[float]:
     """Upper half of the inverse of the matrix with the upper half ``covariance``."""
     whole = np.zeros((len(NAMES), len(NAMES)))
@@ -64,16 +88,20 @@ def _precision(covariance: np.ndarray) -> list[float]:
     return [float(inverse[i, j]) for i, j in PAIRS]
 
 
-def _invert(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Centre, covariance and precision (upper halves) of each family from its means and mean products."""
+def _inverter(correction: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Centre, covariance and precision (upper halves) of each family from the means and mean products of its core."""
     least = np.array([LEAST_SPREAD[NAMES[i]] ** 2 if i == j else 0.0 for i, j in PAIRS])
-    for frame in frames:
-        rows = []
-        for family, means, products in zip(frame.family, frame.means, frame.products):
-            centre = np.array(means, float)
-            covariance = np.array(products, float) - [centre[i] * centre[j] for i, j in PAIRS] + least
-            rows.append((list(family), centre.tolist(), covariance.tolist(), _precision(covariance)))
-        yield pd.DataFrame(rows, columns=["family", "centre", "covariance", "precision"])
+
+    def invert(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for family, means, products in zip(frame.family, frame.means, frame.products):
+                centre = np.array(means, float)
+                covariance = correction * (np.array(products, float) - [centre[i] * centre[j] for i, j in PAIRS]) + least
+                rows.append((list(family), centre.tolist(), covariance.tolist(), _precision(covariance)))
+            yield pd.DataFrame(rows, columns=["family", "centre", "covariance", "precision"])
+
+    return invert
 
 
 def _blend(levels: DataFrame, own_weight: int) -> DataFrame:
@@ -100,10 +128,15 @@ def _blend(levels: DataFrame, own_weight: int) -> DataFrame:
     return columns.mapInPandas(blend, "lang string, source string, centre array<double>, precision array<double>")
 
 
+def _beside(groups: DataFrame) -> DataFrame:
+    """Stored ``groups``, broadcast if they are few, so that the documents of a large one needn't meet in one task."""
+    return F.broadcast(groups) if groups.count() <= BROADCAST_GROUPS else groups
+
+
 def _estimates(vectors: DataFrame, families: DataFrame, coverage: float, steps: int, own_weight: int) -> DataFrame:
     """Centre and precision per language and source after ``steps`` concentration steps."""
     schema = "family array<string>, centre array<double>, covariance array<double>, precision array<double>"
-    grouped = vectors.join(families.select("lang", "source", "family"), ["lang", "source"])
+    grouped = vectors.join(_beside(families.select("lang", "source", "family")), ["lang", "source"])
 
     def spread(name: str) -> Column:
         return F.pow((F.col(name)[2] - F.col(name)[0]) / 1.349, 2) + LEAST_SPREAD[name] ** 2
@@ -117,13 +150,13 @@ def _estimates(vectors: DataFrame, families: DataFrame, coverage: float, steps:
         F.array(*(1 / spread(NAMES[i]) if i == j else F.lit(0.0) for i, j in PAIRS)).alias("precision"),
     ))
     for _ in range(steps):
-        measured = grouped.join(current, "family").withColumn("step", F.round(100 * F.log1p(_distance())))
-        core = measured.groupBy("family").agg(F.percentile("step", coverage).alias("edge"))
-        moments = measured.join(core, "family").filter("step <= edge").groupBy("family").agg(
+        measured = grouped.join(_beside(current), "family").withColumn("step", F.round(100 * F.log1p(_distance())))
+        core = saved(measured.groupBy("family").agg(F.percentile("step", coverage).alias("edge")))
+        moments = measured.join(_beside(core), "family").filter("step <= edge").groupBy("family").agg(
             F.array(*(F.avg(name) for name in NAMES)).alias("means"),
             F.array(*(F.avg(F.col(NAMES[i]) * F.col(NAMES[j])) for i, j in PAIRS)).alias("products"),
         )
-        current = saved(moments.mapInPandas(_invert, schema))
+        current = saved(moments.mapInPandas(_inverter(_correction(coverage)), schema))
     sizes = families.groupBy("family").agg(F.sum("n").alias("size"))
     return saved(_blend(families.join(sizes, "family").join(current, "family"), own_weight))
 
@@ -143,7 +176,7 @@ def robust_outliers(
     counts = saved(text_statistics(named, ["doc_id", "lang", "source"]).withColumns(style_vector()))
     vectors = counts.select("lang", "source", *NAMES)
     estimates = _estimates(vectors, saved(_families(vectors)), coverage, steps, own_weight)
-    judged = counts.join(estimates, ["lang", "source"]).withColumn("distance", _distance())
+    judged = counts.join(_beside(estimates), ["lang", "source"]).withColumn("distance", _distance())
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         fails_base_rules().alias("base_failed"),
