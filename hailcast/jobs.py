@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailcast.operators import balance, demand, driver_charts, drivers, lost_demand, reconciliation, retention, revenue, surge, utilisation
+from hailcast.operators import balance, demand, driver_charts, drivers, empty_runs, lost_demand, reconciliation, retention, revenue, surge, utilisation, zones
 from hailcast.operators import conform as _conform
 from hailcast.operators import dimensions as _dims
 from hailcast.operators import features as _features
 from hailcast.operators import pricing as _pricing
+from hailcast.plans import cancellation
 from hailcast.plans import dashboard as _dashboard
 from hailcast.plans import forecast as _forecast
 from hailcast.plans import training as _training
@@ -56,6 +57,14 @@ def demand_hotspots_all_time_job(spark: SparkSession, data_dir: str) -> DataFram
     return demand.demand_hotspots_all_time(read_rides(spark, data_dir))
 
 
+def pickup_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.pickup_zones(read_rides(spark, data_dir))
+
+
+def driver_empty_distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return empty_runs.driver_empty_distance(read_driver_shifts(spark, data_dir), read_rides(spark, data_dir))
+
+
 def demand_by_hour_as_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand by hour over the 30 days that end with the latest ride."""
     rides = read_rides(spark, data_dir)
@@ -325,6 +334,10 @@ def forecast_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forecast.forecast_backtest(_gap_filled(spark, data_dir))
 
 
+def cancellation_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cancellation.cancellation_risk(read_rides(spark, data_dir))
+
+
 def dashboard_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard for the city with the most rides."""
     rides = read_rides(spark, data_dir)

@@ -124,7 +124,8 @@ def daily_demand(rides: DataFrame, city: str | None = None) -> DataFrame:
     )
 
 
-def _cells(rides: DataFrame) -> DataFrame:
+def pickup_cells(rides: DataFrame) -> DataFrame:
+    """Rides per city and pickup cell of 0.001 degrees each way."""
     return rides.groupBy(
         F.col("city"),
         F.round("pickup_lat", 3).cast(T.DecimalType(7, 3)).alias("lat_bucket"),
@@ -141,7 +142,7 @@ def demand_hotspots(rides: DataFrame, city: str | None = None, days: int | None
     """
     kept = look_back(city_filter(rides, city), days, as_of)
     return (
-        _cells(kept)
+        pickup_cells(kept)
         .orderBy(F.desc("demand_count"), "city", "lat_bucket", "lng_bucket")
         .limit(top_n)
     )
