@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from hailcast import jobs
+from hailcast.plans.etl import id_ranges, within_ranges
 from hailcast.schemas import RIDE_COLUMNS
 from hailcast.session import shared_work_dir
 from hailcast.sources import csv_files, exports, fallback, jdbc, store
@@ -105,3 +106,18 @@ def test_faults_of_a_reachable_store_are_raised(spark, monkeypatch):
     monkeypatch.setattr(fallback, "path_exists", refuse)
     with pytest.raises(Py4JJavaError):
         fallback.resolve_source(spark, "anywhere", None)
+
+
+def test_bloom_filters_skip_files_without_the_id(spark):
+    rides = jobs.read_rides(spark, sf_dir("sf0.001")).withColumn("request_ts", F.lit("2026-01-01 10:00:00").cast("timestamp_ntz"))
+    path = shared_work_dir(spark, "test-bloom") + "/rides"
+    store.write_rides(rides.withColumn("ride_id", F.col("ride_id") * 1000), path)
+    wanted = rides.orderBy("ride_id").limit(300).select((F.col("ride_id") * 1000 + 1).alias("ride_id"))
+
+    def rows_read(ids, bloom=True):
+        found = spark.read.option("parquet.filter.bloom.enabled", bloom).parquet(path).where(within_ranges("ride_id", id_ranges(ids)))
+        assert found.collect() == []
+        return found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    assert rows_read(wanted.limit(3)) == 0
+    assert rows_read(wanted.limit(3), bloom=False) > 0

@@ -11,6 +11,7 @@ from hailcast.plans import changes
 from hailcast.plans.changes import people
 from hailcast.plans.etl import seed_warehouse, table_paths
 from hailcast.session import shared_work_dir
+from hailcast.sources.csv_files import csv_records, landed_lines
 from hailcast.sources.store import read_rides_table
 from hailcast.streaming.ingest import ADDED_RIDES_SQL, PEOPLE_SQL, ingest_landed, process_deliveries
 from hailcast.streaming.rollup import run_rollup_stream
@@ -108,3 +109,28 @@ def test_ingest_from_raw_csv_files(spark):
     csv_files.write_rides_csv(rides, landing, rows_per_file=500)
     out = ingest_landed(spark, landing, warehouse, landing_format="csv", files_per_batch=2)
     assert rows(out.collect()) == rows(hourly_demand(rides).collect())
+
+
+def test_csv_records_hold_line_breaks(spark):
+    # Made-up files: line breaks in quoted fields, stray quotes, and blocks that cut records.
+    files = {
+        "a.csv": ["ride_id,city", '1,"New\n""Delhi"""', "2,Pune", '3,"a\n\nb"', "4,x"],
+        "b.csv": ["ride_id,city", '1,6" pipe', *(f"{i},Agra" for i in range(2, 1500)), '1500,"a\r\nb"', "1501,Agra"],
+    }
+    folder = shared_work_dir(spark, "test-records").replace("file:", "", 1)
+    expected = []
+    for name, records in files.items():
+        with open(f"{folder}/{name}", "w", newline="") as out:
+            out.write("\r\n".join(records) + "\r\n")
+        at = 1
+        for record in records:
+            expected.append((name, at, record))
+            at += 1 + record.count("\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64b")
+    try:
+        read = csv_records(landed_lines(spark.read.text(folder, lineSep="\n")))
+        found = read.select(F.element_at(F.split("export_file", "/"), -1), "line_no", "line").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted(map(tuple, found)) == sorted(expected)
