@@ -15,7 +15,7 @@ from hailcast.operators import conform as _conform
 from hailcast.operators import dimensions as _dims
 from hailcast.operators import features as _features
 from hailcast.operators import pricing as _pricing
-from hailcast.plans import cancellation
+from hailcast.plans import arima, cancellation
 from hailcast.plans import dashboard as _dashboard
 from hailcast.plans import forecast as _forecast
 from hailcast.plans import training as _training
@@ -334,6 +334,10 @@ def forecast_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forecast.forecast_backtest(_gap_filled(spark, data_dir))
 
 
+def forecast_model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arima.forecast_model_comparison(_gap_filled(spark, data_dir))
+
+
 def cancellation_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cancellation.cancellation_risk(read_rides(spark, data_dir))
 

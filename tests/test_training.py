@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from hailcast import jobs
 from hailcast.operators import features
 from hailcast.operators.demand import hourly_demand
-from hailcast.plans import forecast, training, trees
+from hailcast.plans import arima, forecast, training, trees
 from hailcast.session import shared_work_dir
 from tests.conftest import assert_same, duck, sf_dir
 
@@ -111,6 +111,37 @@ def test_backtest_predicts_each_test_hour_once(spark):
     assert abs(got[1].mae - np.mean([abs(t.y - scored[t.hour_bucket]) for t in tests[::10]])) < 1e-9
 
 
+def test_arima_predicts_from_earlier_hours_alone():
+    draw, hours = np.random.default_rng(5), np.arange(1500)
+    level = np.zeros(len(hours))
+    for t in hours[1:]:
+        level[t] = 0.8 * level[t - 1] + draw.normal()
+    demand = 20 + 8 * np.sin(hours * 2 * np.pi / 24) + 5 * (hours // 24 % 7 > 4) + level
+    got = arima.one_step_predictions(demand, 1200)
+    assert np.abs(got - demand)[1200:].mean() < 0.8 * np.abs(demand[1200 - 168 : -168] - demand[1200:]).mean()
+    for t in (1200, 1350):
+        changed = demand.copy()
+        changed[t] += 100
+        again = arima.one_step_predictions(changed, 1200)
+        assert (again[: t + 1] == got[: t + 1]).all() and again[t + 1] != got[t + 1]
+
+
+def test_model_comparison(spark):
+    gap = features.demand_series_gap_filled(hourly_demand(jobs.read_rides(spark, sf_dir("sf0.01"))))
+    run = training.train_cities(features.feature_frame_gap_filled(gap), QUICK)
+    trained = {r.city: r for r in training.forecast_metrics(training.holdout_predictions(run)).collect()}
+    means = {r.city: r.m for r in run.rows("train").groupBy("city").agg(F.avg("y").alias("m")).collect()}
+    plain = {city: [] for city in means}
+    for r in run.rows("test").select("city", "y").collect():
+        plain[r.city].append(abs(r.y - means[r.city]))
+    got = arima.forecast_model_comparison(gap, QUICK).collect()
+    assert {r.city for r in got} == set(trained)
+    for r in got:
+        assert [r.test_hours, r.tree_mae, r.tree_mape] == pytest.approx([trained[r.city].n_test, trained[r.city].mae, trained[r.city].mape])
+        assert r[{"trees": "tree_mae", "arima": "arima_mae", "naive": "naive_mae"}[r.best]] == min(r.tree_mae, r.arima_mae, r.naive_mae)
+        assert means[r.city] < 5 or r.arima_mae < np.mean(plain[r.city])
+
+
 def test_daily_run_ingests_then_retrains(spark):
     from hailcast.plans.daily import daily_ingest_and_retrain
     from hailcast.plans.etl import seed_warehouse, table_paths
