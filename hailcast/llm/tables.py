@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailcast.session import checkpoint_dir, shared_work_dir
+from hailcast.session import checkpoint_dir
+from hailcast.session import stored as stored
 from hailcast.sources.tables import table_path
 
 #: Slots of the filter that tells which keys may matter: a table of 2 MB at most, safe to broadcast.
@@ -25,14 +26,6 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """As ``saved``, but as a Parquet table, which takes less room for many rows."""
-    spark = frame.sparkSession
-    path = shared_work_dir(spark, "table") + "/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def _slot(key: str) -> tuple[Column, Column]:
     mixed = F.xxhash64(F.col(key), F.lit(1))
     return F.pmod(mixed, F.lit(FILTER_WORDS)), F.shiftright(mixed, 20).bitwiseAND(63).cast("int")
