@@ -9,7 +9,7 @@ from hailcast.operators.conform import CONFORM_RIDES_SQL, CONSTRAINT_VIOLATIONS_
 from hailcast.plans.changes import change_rides, corrects, finish_changes, one_per_ride
 from hailcast.plans.etl import append_new, table_paths
 from hailcast.schemas import RIDE_COLUMNS
-from hailcast.session import checkpoint_dir
+from hailcast.session import checkpoint_dir, stored
 from hailcast.sources.exports import CSV_SCAN_SQL, csv_scan
 
 
@@ -23,7 +23,8 @@ def merge_ride_corrections(spark: SparkSession, export_lines: DataFrame, warehou
     """
     checkpoint_dir(spark)
     finish_changes(spark, warehouse)
-    flagged = conform_with_text(csv_scan(export_lines)).withColumn("reasons", violation_reasons()).checkpoint()
+    checked = conform_with_text(csv_scan(export_lines)).withColumn("reasons", violation_reasons())
+    flagged = stored(checked.select(*RECORD_KEY, *RIDE_COLUMNS, TEXT_PREFIX + "ride_id", "reasons"))
     rejected = flagged.where(F.size("reasons") > 0).select(*RECORD_KEY, F.col(TEXT_PREFIX + "ride_id").alias("ride_id"), F.explode("reasons").alias("reason"))
     _, quarantined = append_new(spark, rejected, table_paths(warehouse)["quarantine"], [*RECORD_KEY, "reason"], rejected.schema)
     valid = flagged.where(F.size("reasons") == 0).select(*RECORD_KEY, *RIDE_COLUMNS)
