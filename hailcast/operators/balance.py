@@ -2,24 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailcast.functions.columns import hour_bucket
 
 
+def _last_hour(end: str) -> Column:
+    """The clock hour that holds the last moment before ``end``."""
+    return hour_bucket(F.expr(f"{end} - INTERVAL '0.000001' SECOND"))
+
+
 def online_time(shifts: DataFrame) -> DataFrame:
-    """``driver_id, hour, seconds``: the part of each clock hour that a driver was online, overlapping sessions counted once.
+    """``driver_id, hour, seconds, first``: drivers' online time by clock hour, overlapping sessions counted once.
 
-    Sessions without a sign-out, or that last no time, are left out. A session is cut into hours first, so a
-    window holds the sessions of one driver in one hour.
+    A driver has a row for each separate stretch within an hour; ``first`` marks one of them. Sessions without
+    a sign-out, or that last no time, are left out. Sessions are cut at midnight and made free of overlaps
+    before they are cut into hours, so that only whole stretches are sorted, those of one driver and day together.
     """
-    hours = F.sequence(hour_bucket("online_from"), hour_bucket(F.expr("online_to - INTERVAL '0.000001' SECOND")), F.expr("INTERVAL '1' HOUR"))
-    cut = shifts.where("online_to > online_from").select("driver_id", "online_from", "online_to", F.explode(hours).alias("hour"))
-    parts = cut.select("driver_id", "hour", F.greatest("online_from", "hour").alias("a"), F.least("online_to", F.expr("hour + INTERVAL '1' HOUR")).alias("b"))
-    earlier = Window.partitionBy("driver_id", "hour").orderBy("a", "b").rowsBetween(Window.unboundedPreceding, -1)
-    new = parts.withColumn("a", F.greatest("a", F.max("b").over(earlier))).where("b > a").withColumn("time", F.expr("b - a"))
-    return new.groupBy("driver_id", "hour").agg(F.sum(F.expr("3600 * extract(HOUR FROM time) + 60 * extract(MINUTE FROM time) + extract(SECOND FROM time)")).alias("seconds"))
+    days = F.sequence(F.to_date("online_from"), F.to_date(F.expr("online_to - INTERVAL '0.000001' SECOND")))
+    cut = shifts.where("online_to > online_from").select("driver_id", "online_from", "online_to", F.explode(days).alias("day"))
+    parts = cut.select("driver_id", "day", F.greatest("online_from", F.col("day").cast("timestamp_ntz")).alias("a"),
+                       F.least("online_to", F.date_add("day", 1).cast("timestamp_ntz")).alias("b"))
+    earlier = Window.partitionBy("driver_id", "day").orderBy("a", "b").rowsBetween(Window.unboundedPreceding, -1)
+    new = parts.withColumn("until", F.max("b").over(earlier)).withColumn("a", F.greatest("a", "until")).where("b > a")
+    hours = new.withColumn("hour", F.explode(F.sequence(hour_bucket("a"), _last_hour("b"), F.expr("INTERVAL '1' HOUR"))))
+    time = F.least("b", F.expr("hour + INTERVAL '1' HOUR")) - F.greatest("a", "hour")
+    seconds = F.expr("3600 * extract(HOUR FROM time) + 60 * extract(MINUTE FROM time) + extract(SECOND FROM time)")
+    return hours.withColumn("time", time).select(
+        "driver_id", "hour", seconds.alias("seconds"), F.coalesce(_last_hour("until") != F.col("hour"), F.lit(True)).alias("first")
+    )
 
 
 def supply_demand_balance(drivers: DataFrame, shifts: DataFrame, rides: DataFrame) -> DataFrame:
@@ -28,7 +40,7 @@ def supply_demand_balance(drivers: DataFrame, shifts: DataFrame, rides: DataFram
     Drivers count for their home city; sessions of drivers outside the roster don't count.
     """
     supply = online_time(shifts).join(drivers.select("driver_id", "city"), "driver_id").groupBy("city", F.col("hour").alias("hour_bucket")).agg(
-        F.count("*").alias("online_drivers"), (F.sum("seconds").cast("double") / 3600).alias("driver_hours")
+        F.count_if("first").alias("online_drivers"), (F.sum("seconds").cast("double") / 3600).alias("driver_hours")
     )
     demand = rides.groupBy("city", hour_bucket("request_ts").alias("hour_bucket")).agg(
         F.count("*").alias("requests"), F.count_if(F.col("ride_status") == "no_driver").alias("unserved")

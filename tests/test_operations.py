@@ -37,6 +37,24 @@ def test_overlapping_sessions_count_once(spark):
     assert {(r.driver_id, r.hour.hour): float(r.seconds) for r in online} == {(1, 8): 1800, (1, 9): 3600, (9, 8): 3600}
 
 
+def test_separate_stretches_of_an_hour_are_one_driver(spark):
+    at = lambda day, hour, minute: dt.datetime(2026, 3, day, hour, minute)
+    shifts = [(1, at(1, 8, 0), at(1, 8, 10)), (1, at(1, 8, 10), at(1, 8, 20)), (1, at(1, 8, 40), at(1, 9, 5)), (1, at(1, 23, 30), at(2, 0, 30)), (1, at(2, 0, 0), at(2, 0, 45))]
+    online = balance.online_time(spark.createDataFrame(shifts, "driver_id long, online_from timestamp_ntz, online_to timestamp_ntz")).collect()
+    hours = {}
+    for r in online:
+        drivers, seconds = hours.get(r.hour, (0, 0))
+        hours[r.hour] = drivers + r.first, seconds + float(r.seconds)
+    assert hours == {at(1, 8, 0): (1, 2400), at(1, 9, 0): (1, 300), at(1, 23, 0): (1, 1800), at(2, 0, 0): (1, 2700)}
+
+
+def test_only_sessions_are_sorted_not_their_hours(spark):
+    # A session of many hours is one row until overlaps are gone.
+    shifts = spark.range(1).selectExpr("id AS driver_id", "TIMESTAMP_NTZ'2026-03-01 00:00:00' AS online_from", "TIMESTAMP_NTZ'2026-03-02 00:00:00' AS online_to")
+    plan = balance.online_time(shifts)._jdf.queryExecution().optimizedPlan().toString()
+    assert "hour" not in plan[plan.index("Window"):].replace("INTERVAL '1' HOUR", "")
+
+
 def test_empty_runs_stay_within_a_period(spark):
     at = lambda day, hour: dt.datetime(2026, 3, day, hour)
     shifts = [(1, at(1, 20), at(2, 2)), (1, at(2, 2), at(2, 6)), (1, at(1, 20), at(2, 2)), (1, at(2, 8), at(2, 9)), (1, at(2, 9), None)]
