@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hailcast.operators.features import demand_series, feature_frame
 from hailcast.plans.etl import table_paths
 from hailcast.plans.training import log_training_run, save_models, train_cities, training_summary
 from hailcast.plans.trees import TreeSettings
-from hailcast.sources.store import read_rollup
+from hailcast.sources.store import path_exists, read_rollup
 from hailcast.streaming.ingest import ingest_landed
 
 
@@ -26,8 +25,10 @@ def daily_ingest_and_retrain(spark: SparkSession, landing: str, warehouse: str,
     rollup = read_rollup(spark, table_paths(warehouse)["hourly_demand"])
     run = train_cities(feature_frame(demand_series(rollup, ordered=False)), settings)
     base = warehouse.rstrip("/")
-    # The same hours give the same key, so a run repeated after a stop is logged once.
-    hours = rollup.agg(F.count("*"), F.bit_xor(F.xxhash64(*rollup.columns))).first()
-    log_training_run(run, f"{base}/model_runs", run_key=f"{hours[0]}-{hours[1] or 0:x}")
+    # Runs are numbered by those completed before, so a run repeated after a stop is logged once.
+    completed = f"{base}/_progress/training"
+    number = spark.read.parquet(completed).count() if path_exists(spark, completed) else 0
+    log_training_run(run, f"{base}/model_runs", run_key=f"run-{number}")
     save_models(run, f"{base}/models")
+    spark.range(number, number + 1, numPartitions=1).write.mode("append").parquet(completed)
     return training_summary(run)
