@@ -266,6 +266,20 @@ def test_outliers_and_ranking(spark):
     assert all(r.predicted == bool(r.document.doc_id % 8) and 0 <= r.score <= 1 for r in scored)
 
 
+def test_ranker_learns_from_every_preference(spark):
+    draw = np.random.default_rng(8)
+    good = np.arange(400) % 4 > 0
+    x = draw.normal(size=(400, 3)) + good[:, None] * [0.8, -0.4, 0.0]
+    rows = spark.createDataFrame([(bool(g), *map(float, r)) for g, r in zip(good, x)], "good boolean, x0 double, x1 double, x2 double")
+    ranker = ranking.fit_preferences(rows)
+    z = (x - ranker.centre) / ranker.spread
+    gaps = (z[good][:, None] - z[~good]).reshape(-1, 3)
+    weights = np.array(ranker.weights)
+    slope = gaps.T @ (1 / (1 + np.exp(gaps @ weights))) / len(gaps) - 1e-3 * weights
+    assert np.abs(slope).max() < 1e-4  # 50,000 random pairs leave about 1e-3
+    assert ranker.threshold == pytest.approx(np.quantile(z @ weights, 0.25))
+
+
 def test_outlier_distance_is_to_scale(spark):
     draw = np.random.default_rng(5)
     vectors = spark.createDataFrame(pd.DataFrame(draw.normal(size=(30_000, len(outliers.NAMES))), columns=outliers.NAMES))
