@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from hailcast import jobs
+from hailcast.operators.conform import split_valid
 from hailcast.operators.demand import HOURLY_DEMAND_SQL, hourly_demand
 from hailcast.plans import changes
 from hailcast.plans.changes import people
 from hailcast.plans.etl import seed_warehouse, table_paths
 from hailcast.session import shared_work_dir
 from hailcast.sources.csv_files import csv_records, landed_lines
+from hailcast.sources.exports import DELIVERY_KEY, csv_scan
 from hailcast.sources.store import read_rides_table
 from hailcast.streaming.ingest import ADDED_RIDES_SQL, PEOPLE_SQL, ingest_landed, process_deliveries
 from hailcast.streaming.rollup import run_rollup_stream
@@ -91,6 +93,14 @@ def test_old_files_count(spark):
     assert rows(out.collect()) == rows(hourly_demand(rides).collect())
 
 
+def test_records_are_checked_once(spark):
+    records = csv_scan(jobs.read_export_lines(spark, sf_dir("sf0.001")))
+    valid, rejected = split_valid(records, DELIVERY_KEY)
+    # Both come from the stored outcome, not each from the raw lines again.
+    assert valid.inputFiles() and set(valid.inputFiles()) == set(rejected.inputFiles())
+    assert set(valid.inputFiles()).isdisjoint(records.inputFiles())
+
+
 def test_delivery_without_header_stops_the_ingest(spark):
     lines = jobs.read_export_lines(spark, sf_dir("sf0.001")).where("line_no > 1")
     with pytest.raises(ValueError, match="header"):
